@@ -52,7 +52,10 @@ def delivery_facts(movements: DataFrame, settings: JobSettings, dedupe: bool = T
     )
     final_json = F.when(
         F.col("final_position").isNotNull(),
-        F.to_json(F.struct("movement_sequence", "sched_arrive_early", "sched_arrive_late", "actual_arrival")),
+        F.to_json(
+            F.struct("movement_sequence", "sched_arrive_early", "sched_arrive_late", "actual_arrival"),
+            {"ignoreNullFields": "false"},
+        ),
     )
     facts = picked.select(
         "id",
