@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightdesk.operators.ranking import with_global_row_number
-from freightdesk.operators.roster import LRU_ORDER, lru_candidates
+from freightdesk.operators.roster import lru_candidates, lru_order
 
 
 def pool_loads(movements: DataFrame, pool_id: str) -> DataFrame:
@@ -39,7 +39,7 @@ def ranked_pool(movements: DataFrame, pool_id: str) -> tuple[DataFrame, int]:
 
 def ranked_reps(reps_raw: DataFrame) -> tuple[DataFrame, int]:
     """Eligible reps numbered ``rep_rank`` 1.. least recently used first, and their count."""
-    return with_global_row_number(lru_candidates(reps_raw), list(LRU_ORDER), "rep_rank")
+    return with_global_row_number(lru_candidates(reps_raw), lru_order(), "rep_rank")
 
 
 def assign_once(loads: DataFrame, reps: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ def lru_candidates(reps_raw: DataFrame) -> DataFrame:
     )
 
 
-LRU_ORDER = (F.col("never_used").desc(), F.col("last_used").asc_nulls_first(), F.col("user_id").asc())
+def lru_order() -> list:
+    """Sort keys of the least-recently-used order (a total order: ends with the key)."""
+    return [F.col("never_used").desc(), F.col("last_used").asc_nulls_first(), F.col("user_id").asc()]
 
 
 def daily_office_reset(reps_raw: DataFrame, weekday: str) -> DataFrame:
