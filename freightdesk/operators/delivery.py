@@ -29,11 +29,14 @@ def delivered_loads(movements: DataFrame) -> DataFrame:
     return movements.where(F.col("status") == F.lit(DELIVERED))
 
 
-def delivery_facts(movements: DataFrame, settings: JobSettings, dedupe: bool = True) -> DataFrame:
+def delivery_facts(
+    movements: DataFrame, settings: JobSettings, dedupe: bool = True, with_raw: bool = False
+) -> DataFrame:
     """Per delivered load: appointment, arrival, on-time and window flags, or a reason.
 
     Columns: id, dispatcher_user_id, appointment, arrival, on_time, in_window,
-    reason, final_stop_json.  ``reason`` is 'no_final_stop', 'bad_appointment'
+    reason, and with ``with_raw`` the final stop as JSON (``final_stop_json``).
+    ``reason`` is 'no_final_stop', 'bad_appointment'
     or 'bad_arrival', tested in that order; a row with a reason has NULL
     appointment, arrival and flags.  The appointment is the late bound when
     present, else the early bound; it is chosen before parsing, so a malformed
@@ -63,10 +66,13 @@ def delivery_facts(movements: DataFrame, settings: JobSettings, dedupe: bool = T
         reason.alias("reason"),
         appointment.alias("_appointment"),
         arrival.alias("_arrival"),
-        final_json.alias("final_stop_json"),
+        *([final_json.alias("final_stop_json")] if with_raw else []),
     )
     if dedupe:
-        facts = facts.dropDuplicates(["id"])
+        # Rows sharing an id are identical copies, so their narrow projections
+        # are identical too: a plain distinct removes them with a hash
+        # aggregate on fixed columns instead of a sort-based first() per id.
+        facts = facts.distinct()
     grace = F.make_dt_interval(mins=F.lit(settings.grace_minutes))
     ok = F.col("reason").isNull()
     return facts.select(
@@ -77,7 +83,7 @@ def delivery_facts(movements: DataFrame, settings: JobSettings, dedupe: bool = T
         F.when(ok, F.col("_arrival") <= F.col("_appointment") + grace).alias("on_time"),
         F.when(ok, F.col("_arrival") > F.lit(settings.cutoff)).alias("in_window"),
         "reason",
-        "final_stop_json",
+        *(["final_stop_json"] if with_raw else []),
     )
 
 

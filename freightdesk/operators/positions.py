@@ -20,39 +20,51 @@ def tracked_flag(lat, lon):
     return F.coalesce(lat.isNotNull() & lon.isNotNull() & (lat != 0) & (lon != 0), F.lit(False))
 
 
+def _position_aggregates() -> list:
+    has_lat = F.col("latitude").isNotNull()
+    has_both = has_lat & F.col("longitude").isNotNull()
+    return [
+        F.max_by("latitude", F.when(has_lat, F.col("seq"))).alias("latitude"),
+        F.max_by("longitude", F.when(has_both, F.col("seq"))).alias("longitude"),
+    ]
+
+
 def last_positions(callins: DataFrame) -> DataFrame:
     """One row per load: reports, latitude, longitude, tracked.
 
-    ``callins`` may hold repeated copies of a report; they are removed first
-    (``reports`` counts distinct report numbers).  When the input is already
-    hash-partitioned by ``movement_id`` (for example after a semi-join on the
-    load id) both steps reuse that partitioning and add no shuffle.
+    ``callins`` may hold repeated copies of a report.  Copies do not change
+    the ``max_by`` picks, so only the count of distinct report numbers needs
+    the copies removed; that is a first aggregate on (load, seq) whose output
+    is then combined per load.
     """
-    has_lat = F.col("latitude").isNotNull()
-    has_both = has_lat & F.col("longitude").isNotNull()
-    agg = (
-        callins.dropDuplicates(["movement_id", "seq"])
-        .groupBy("movement_id")
-        .agg(
-            F.count(F.lit(1)).alias("reports"),
-            F.max_by("latitude", F.when(has_lat, F.col("seq"))).alias("latitude"),
-            F.max_by("longitude", F.when(has_both, F.col("seq"))).alias("longitude"),
-        )
+    per_report = callins.groupBy("movement_id", "seq").agg(
+        F.first("latitude").alias("latitude"), F.first("longitude").alias("longitude")
     )
+    agg = per_report.groupBy("movement_id").agg(
+        F.count(F.lit(1)).alias("reports"), *_position_aggregates()
+    )
+    return agg.withColumn("tracked", tracked_flag(F.col("latitude"), F.col("longitude")))
+
+
+def load_positions(callins: DataFrame) -> DataFrame:
+    """One row per load: latitude, longitude, tracked (no report count).
+
+    A single map-side-combined aggregate on the load id: a load with a huge
+    number of reports is reduced to one row per map task before the shuffle.
+    """
+    agg = callins.groupBy("movement_id").agg(*_position_aggregates())
     return agg.withColumn("tracked", tracked_flag(F.col("latitude"), F.col("longitude")))
 
 
 def attach_positions(loads: DataFrame, callins: DataFrame, key: str = "id") -> DataFrame:
     """Left-join each load to its last position; no call-ins means untracked.
 
-    Call-ins are first reduced to the loads at hand with a semi-join, so only
-    relevant reports are aggregated, and the aggregate joins back on the same
-    key without another exchange.  Adds latitude, longitude, tracked and
-    has_callins; never multiplies load rows.
+    Adds latitude, longitude, tracked and has_callins; never multiplies load
+    rows, since positions are one row per load.  Reports of other loads are
+    dropped by the join; on large inputs Spark's runtime Bloom filter on the
+    join key prunes them at the scan.
     """
-    ids = loads.select(F.col(key).alias("movement_id"))
-    relevant = callins.join(ids, "movement_id", "left_semi")
-    positions = last_positions(relevant)
+    positions = load_positions(callins)
     joined = loads.join(positions, loads[key] == positions["movement_id"], "left")
     return joined.select(
         *[loads[c] for c in loads.columns],

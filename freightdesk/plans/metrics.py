@@ -19,7 +19,6 @@ from freightdesk.functions import messages
 from freightdesk.operators import delivery, positions, stops
 from freightdesk.plans.common import Scoring, Tables, scoring_for
 from freightdesk.settings import DEFAULT, JobSettings
-from freightdesk.sources.movements import distinct_movements
 
 
 def delivered_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def stop_times_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_facts(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT) -> DataFrame:
     """Per delivered load: parsed appointment and arrival, flags, or a reject reason."""
-    return scoring_for(spark, tables_dir, settings).facts.drop("final_stop_json")
+    return scoring_for(spark, tables_dir, settings).facts
 
 
 def loads_in_window(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT) -> DataFrame:
@@ -126,8 +125,8 @@ def metrics_backfill(
     Rather than running the job once per day, each delivery fact is paired
     with the run days whose window contains it (at most one row per day of
     the range), the per-(day, rep) cap is a partial top-k, and the counters
-    are one aggregate over (day, rep).  Positions are attached once per load
-    before the days are paired, so call-ins are read and joined once.
+    are one aggregate over (day, rep).  Call-ins are aggregated once per load
+    and joined to the capped rows.
     """
     s = scoring_for(spark, tables_dir, settings)
     ndays = (last_day - first_day).days + 1
@@ -146,8 +145,7 @@ def metrics_backfill(
 
     w = Window.partitionBy("as_of_date", "dispatcher_user_id").orderBy(F.col("arrival").desc(), F.col("id").asc())
     capped = paired.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= settings.max_loads_per_rep)
-    ids = capped.select("id").distinct()
-    tracked = positions.attach_positions(ids, s.tables.callins).select("id", "tracked")
+    tracked = positions.load_positions(s.tables.callins).select(F.col("movement_id").alias("id"), "tracked")
     counted = (
         capped.join(tracked, "id", "left")
         .groupBy("as_of_date", F.col("dispatcher_user_id").alias("user_id"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightdesk.functions.scores import truncated_pct
-from freightdesk.operators import positions, stops
+from freightdesk.operators import delivery, positions, stops
 from freightdesk.plans.common import Tables, scoring_for
 from freightdesk.settings import DEFAULT, JobSettings
 from freightdesk.sources import pool_polls as polls
@@ -48,7 +48,7 @@ def movement_rejects(facts: DataFrame) -> DataFrame:
 
 def quarantine(t: Tables, settings: JobSettings = DEFAULT) -> DataFrame:
     """All rejected records of the landed tables, one row each."""
-    facts = scoring_for(t.spark, t.tables_dir, settings).facts
+    facts = delivery.delivery_facts(t.movements, settings, with_raw=True)
     return (
         movement_rejects(facts)
         .unionByName(rep_rejects(t.reps))
