@@ -32,9 +32,12 @@ def apply_toggles(reps_raw: DataFrame, toggles: DataFrame) -> DataFrame:
 
     Columns: user_id, in_office, is_new.
     """
-    winners = winning_toggles(distinct_commands(toggles)).select(
-        F.col("user_id").alias("t_user"), "toggle"
-    )
+    return merge_flags(reps_raw, winning_toggles(distinct_commands(toggles)))
+
+
+def merge_flags(reps_raw: DataFrame, winning: DataFrame) -> DataFrame:
+    """Stored reps with each key's winning command applied (user_id, toggle)."""
+    winners = winning.select(F.col("user_id").alias("t_user"), "toggle")
     stored = reps_raw.select(F.col("user_id").alias("r_user"), "in_office")
     merged = stored.join(winners, stored["r_user"] == winners["t_user"], "full")
     return merged.select(
