@@ -3,12 +3,13 @@
 A table is a folder of versions ``<base>/v=<n>``; a run that publishes several
 outputs is a folder ``<run>``.  Every write goes to a fresh
 ``attempt=<id>`` subfolder, and a commit marker created without overwrite
-(``_COMMITTED``) names the attempt that counts.  Readers follow the marker,
-so they see a version or run completely or not at all, and never a folder
-that is still being written.  Once committed, a version or run is never
-written again: repeating it (a rerun of the same run id, a replayed
-micro-batch) adds nothing.  An attempt that failed before committing stays
-invisible; nothing here deletes files.
+(``_COMMITTED_<n>``, numbered) names the attempt that counts; the newest
+marker wins.  Readers follow it, so they see a version or run completely or
+not at all, and never a folder that is still being written.  Writers choose
+what a repeat does: a replayed micro-batch or a rerun of the same run id
+finds the commit and adds nothing, while a rerun that must replace its
+outputs commits a new attempt with the next marker.  An attempt that failed
+before committing stays invisible; nothing here deletes files.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-MARKER = "_COMMITTED"
+MARKER = "_COMMITTED_"
 _VERSION = re.compile(r"^v=(\d+)$")
+_MARKER = re.compile(r"^_COMMITTED_(\d+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,10 +30,24 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _committed_attempt(spark: SparkSession, folder: str) -> str | None:
-    fs, p = _fs(spark, f"{folder}/{MARKER}")
+def _markers(spark: SparkSession, folder: str) -> list[int]:
+    fs, p = _fs(spark, folder)
     if not fs.exists(p):
+        return []
+    found = []
+    for status in fs.listStatus(p):
+        m = _MARKER.match(status.getPath().getName())
+        if m:
+            found.append(int(m.group(1)))
+    return sorted(found)
+
+
+def _committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """Path named by the newest commit marker of ``folder``."""
+    marks = _markers(spark, folder)
+    if not marks:
         return None
+    fs, p = _fs(spark, f"{folder}/{MARKER}{marks[-1]:06d}")
     jvm = spark.sparkContext._jvm
     stream = fs.open(p)
     try:
@@ -39,26 +55,37 @@ def _committed_attempt(spark: SparkSession, folder: str) -> str | None:
         line = reader.readLine()
     finally:
         stream.close()
-    return f"{folder}/{line.strip()}" if line else None
+    if not line:
+        return None
+    target = line.strip()
+    return target if target.startswith("/") or "://" in target else f"{folder}/{target}"
 
 
-def _commit(spark: SparkSession, folder: str, attempt_name: str) -> None:
-    fs, p = _fs(spark, f"{folder}/{MARKER}")
-    try:
-        out = fs.create(p, False)
-    except Exception:
-        # Another attempt committed first; its output stands.
-        return
+def _commit(spark: SparkSession, folder: str, target: str) -> None:
+    """Create the next commit marker of ``folder`` pointing at ``target`` (relative)."""
+    marks = _markers(spark, folder)
+    seq = (marks[-1] + 1) if marks else 1
+    fs, p = _fs(spark, f"{folder}/{MARKER}{seq:06d}")
+    out = fs.create(p, False)
     try:
-        out.write(bytearray(attempt_name.encode("utf-8")))
+        out.write(bytearray(target.encode("utf-8")))
     finally:
         out.close()
 
 
+def commit_pointer(spark: SparkSession, folder: str, target: str) -> None:
+    """Commit ``folder`` as a pointer to ``target`` (a path written elsewhere)."""
+    _commit(spark, folder, target)
+
+
+def committed_path(spark: SparkSession, folder: str) -> str | None:
+    """The path the newest commit of ``folder`` points at, or None."""
+    return _committed_attempt(spark, folder)
+
+
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when the version or run in ``folder`` has been committed."""
-    fs, p = _fs(spark, f"{folder}/{MARKER}")
-    return bool(fs.exists(p))
+    return bool(_markers(spark, folder))
 
 
 def version_path(base: str, version: int) -> str:
@@ -73,7 +100,7 @@ def versions(spark: SparkSession, base: str) -> list[int]:
     found = []
     for status in fs.listStatus(p):
         m = _VERSION.match(status.getPath().getName())
-        if m and status.isDirectory() and fs.exists(status.getPath().suffix(f"/{MARKER}")):
+        if m and status.isDirectory() and _markers(spark, status.getPath().toString()):
             found.append(int(m.group(1)))
     return sorted(found)
 
@@ -84,11 +111,15 @@ def latest_version(spark: SparkSession, base: str, below: int | None = None) ->
     return vs[-1] if vs else None
 
 
-def write_version(df: DataFrame, base: str, version: int) -> bool:
-    """Publish ``df`` as version ``version`` of ``base``; False if it already exists."""
+def write_version(df: DataFrame, base: str, version: int, replace: bool = False) -> bool:
+    """Publish ``df`` as version ``version`` of ``base``.
+
+    An already committed version is left as it is (returns False) unless
+    ``replace`` is set, in which case the new content is committed over it.
+    """
     spark = df.sparkSession
     folder = version_path(base, version)
-    if committed(spark, folder):
+    if committed(spark, folder) and not replace:
         return False
     attempt = f"attempt={uuid.uuid4().hex}"
     df.write.parquet(f"{folder}/{attempt}")
@@ -121,9 +152,13 @@ def read_all_versions(spark: SparkSession, base: str, schema, below: int | None
     return spark.read.schema(schema).parquet(*paths)
 
 
-def publish_run(spark: SparkSession, run_dir: str, outputs: dict[str, DataFrame]) -> bool:
-    """Write all outputs of one run and commit them together; False if already committed."""
-    if committed(spark, run_dir):
+def publish_run(spark: SparkSession, run_dir: str, outputs: dict[str, DataFrame], replace: bool = False) -> bool:
+    """Write all outputs of one run and commit them together with one marker.
+
+    An already committed run is left as it is (returns False) unless
+    ``replace`` is set, in which case the new outputs are committed over it.
+    """
+    if committed(spark, run_dir) and not replace:
         return False
     attempt = f"attempt={uuid.uuid4().hex}"
     for name, df in outputs.items():
