@@ -95,21 +95,30 @@ def loads_in_window(facts: DataFrame) -> DataFrame:
 def latest_loads_per_rep(window_loads: DataFrame, reps: DataFrame, k: int) -> DataFrame:
     """Each rep's ``k`` latest in-window loads: the scored loads.
 
-    Ranks by arrival descending, then id, within ``dispatcher_user_id``.  The
-    rank filter is applied before the semi-join with the rep keys: both only
-    depend on the dispatcher, so the order does not change the result, and the
-    top-k runs as a partial limit ahead of the shuffle.
+    Ranks by arrival descending, then id, within ``dispatcher_user_id``.
+    ``window_loads`` may still hold repeated copies of a load: copies share
+    dispatcher, arrival and id, so ``dense_rank`` gives them one rank and
+    distinct loads consecutive ranks, and the copies are dropped after the
+    cap inside the dispatcher partitioning (no exchange on the load id).  The
+    rank filter runs as a partial top-k ahead of the shuffle, and before the
+    semi-join with the rep keys; both depend only on the dispatcher, so the
+    order does not change the result.
     """
     w = Window.partitionBy("dispatcher_user_id").orderBy(F.col("arrival").desc(), F.col("id").asc())
-    capped = window_loads.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    capped = window_loads.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
     rep_keys = reps.select(F.col("user_id").alias("dispatcher_user_id"))
-    return capped.join(rep_keys, "dispatcher_user_id", "left_semi").select(
-        F.col("dispatcher_user_id").alias("user_id"),
-        "id",
-        F.col("rank").cast("int").alias("rank"),
-        "arrival",
-        "appointment",
-        "on_time",
+    return (
+        capped.select(
+            "dispatcher_user_id",
+            "id",
+            F.col("rank").cast("int").alias("rank"),
+            "arrival",
+            "appointment",
+            "on_time",
+        )
+        .distinct()
+        .join(rep_keys, "dispatcher_user_id", "left_semi")
+        .withColumnRenamed("dispatcher_user_id", "user_id")
     )
 
 

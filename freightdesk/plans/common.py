@@ -59,15 +59,25 @@ class Scoring:
         """delivery facts: one row per distinct delivered load."""
         return delivery.delivery_facts(self.tables.movements, self.settings)
 
+    @cached_property
+    def facts_with_copies(self) -> DataFrame:
+        """delivery facts per landed row: repeated copies of a load not yet removed."""
+        return delivery.delivery_facts(self.tables.movements, self.settings, dedupe=False)
+
     @cached_property
     def window_loads(self) -> DataFrame:
+        """Distinct scorable loads inside the window."""
         return delivery.loads_in_window(self.facts)
 
     @cached_property
     def scored(self) -> DataFrame:
-        """Each rep's capped in-window loads (user_id, id, rank, arrival, appointment, on_time)."""
+        """Each rep's capped in-window loads (user_id, id, rank, arrival, appointment, on_time).
+
+        Built from the rows with copies: the cap removes them in the
+        dispatcher partitioning, so the movements are never shuffled by id.
+        """
         return delivery.latest_loads_per_rep(
-            self.window_loads, self.tables.reps, self.settings.max_loads_per_rep
+            delivery.loads_in_window(self.facts_with_copies), self.tables.reps, self.settings.max_loads_per_rep
         )
 
     @cached_property

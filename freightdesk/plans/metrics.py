@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightdesk.functions import messages
+from freightdesk.functions.scores import meets_bar
 from freightdesk.operators import delivery, positions, stops
 from freightdesk.plans.common import Scoring, Tables, scoring_for
 from freightdesk.settings import DEFAULT, JobSettings
@@ -122,42 +123,33 @@ def metrics_backfill(
 ) -> DataFrame:
     """Qualification history: the metrics recomputed independently for each day.
 
-    Rather than running the job once per day, each delivery fact is paired
-    with the run days whose window contains it (at most one row per day of
-    the range), the per-(day, rep) cap is a partial top-k, and the counters
-    are one aggregate over (day, rep).  Call-ins are aggregated once per load
-    and joined to the capped rows.
+    The window has no upper bound, so for any run day the in-window loads of
+    a rep are a prefix of that rep's loads in (arrival desc, id) order, and
+    the day's scored loads are the rep's overall top ``k`` whose arrival is
+    after the day's cutoff.  The cap therefore runs once (a partial top-k
+    ahead of the shuffle), and only those at most ``k`` rows per rep are
+    paired with the run days and counted per (day, rep).  Every day's result
+    equals an independent run of the daily job.
     """
     s = scoring_for(spark, tables_dir, settings)
     ndays = (last_day - first_day).days + 1
     days = [first_day + dt.timedelta(days=i) for i in range(ndays)]
-    cutoffs = [(d, settings.for_day(d).cutoff) for d in days]
-    scorable = s.facts.where(F.col("reason").isNull()).select(
-        "id", "dispatcher_user_id", "arrival", "on_time"
+    scorable = s.facts_with_copies.where(F.col("reason").isNull())
+    top = delivery.latest_loads_per_rep(scorable, s.tables.reps, settings.max_loads_per_rep)
+    with_tracking = positions.attach_positions(top, s.tables.callins)
+    run_days = F.array(
+        *[F.struct(F.lit(d).alias("as_of_date"), F.lit(settings.for_day(d).cutoff).alias("cutoff")) for d in days]
     )
-    rep_keys = s.tables.reps.select(F.col("user_id").alias("dispatcher_user_id"))
-    scorable = scorable.join(rep_keys, "dispatcher_user_id", "left_semi")
-    run_days = F.array(*[F.struct(F.lit(d).alias("as_of_date"), F.lit(c).alias("cutoff")) for d, c in cutoffs])
-    paired = scorable.select(
-        "*", F.explode(F.filter(run_days, lambda r: F.col("arrival") > r["cutoff"])).alias("run")
-    ).select("id", "dispatcher_user_id", "arrival", "on_time", F.col("run.as_of_date").alias("as_of_date"))
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("as_of_date", "dispatcher_user_id").orderBy(F.col("arrival").desc(), F.col("id").asc())
-    capped = paired.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= settings.max_loads_per_rep)
-    tracked = positions.load_positions(s.tables.callins).select(F.col("movement_id").alias("id"), "tracked")
-    counted = (
-        capped.join(tracked, "id", "left")
-        .groupBy("as_of_date", F.col("dispatcher_user_id").alias("user_id"))
-        .agg(
-            F.count(F.lit(1)).alias("load_counter"),
-            F.count_if(F.col("tracked")).alias("track_counter"),
-            F.count_if(F.col("on_time")).alias("ontime_counter"),
-        )
+    paired = with_tracking.select(
+        "user_id", "on_time", "tracked",
+        F.explode(F.filter(run_days, lambda r: F.col("arrival") > r["cutoff"])).alias("run"),
+    )
+    counted = paired.groupBy(F.col("run.as_of_date").alias("as_of_date"), "user_id").agg(
+        F.count(F.lit(1)).alias("load_counter"),
+        F.count_if(F.col("tracked")).alias("track_counter"),
+        F.count_if(F.col("on_time")).alias("ontime_counter"),
     )
     grid = s.tables.reps.select("user_id", F.explode(F.array(*[F.lit(d) for d in days])).alias("as_of_date"))
-    from freightdesk.functions.scores import meets_bar
-
     full = grid.join(counted, ["as_of_date", "user_id"], "left")
     zero = F.lit(0).cast("bigint")
     loads = F.coalesce("load_counter", zero)
