@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 
 def distinct_commands(toggles: DataFrame) -> DataFrame:
-    """Replayed commands (same event_id) collapse to one."""
-    return toggles.dropDuplicates(["event_id"])
+    """Replayed commands (same event_id) collapse to one.
+
+    A replay repeats the whole row, so a plain distinct is exact and plans as
+    a hash aggregate.
+    """
+    return toggles.distinct()
 
 
 def winning_toggles(toggles: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def approx_top_dispatchers(spark: SparkSession, tables_dir: str, k: int = 20) ->
     if keep < buckets:
         sampled = sampled.where(F.pmod(F.xxhash64("id"), F.lit(buckets)) < keep)
     per_value = (
-        sampled.dropDuplicates(["id"])
+        sampled.distinct()
         .groupBy("dispatcher_user_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )

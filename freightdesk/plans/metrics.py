@@ -31,13 +31,13 @@ def delivered_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def final_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each load's delivery stop: last stop whose number equals the stop count."""
     movements = Tables(spark, tables_dir).movements
-    return stops.final_stops(movements.select("id", "stops")).dropDuplicates(["id"])
+    return stops.final_stops(movements.select("id", "stops")).distinct()
 
 
 def stop_times_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stop's three times parsed to instants, each marked ok/absent/invalid."""
     movements = Tables(spark, tables_dir).movements
-    return stops.parsed_stop_times(movements.select("id", "stops").dropDuplicates(["id"]))
+    return stops.parsed_stop_times(movements.select("id", "stops").distinct())
 
 
 def delivery_facts(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT) -> DataFrame:

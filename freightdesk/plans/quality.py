@@ -99,7 +99,7 @@ def repeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stop_sequence_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads whose stop numbering is not simply 1 to n in stored order."""
     movements = Tables(spark, tables_dir).movements.select("id", "stops")
-    return stops.sequence_anomalies(movements).dropDuplicates(["id"])
+    return stops.sequence_anomalies(movements).distinct()
 
 
 def unknown_dispatcher_loads(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT) -> DataFrame:
@@ -114,7 +114,7 @@ def unknown_dispatcher_loads(spark: SparkSession, tables_dir: str, settings: Job
     unknown = delivered.join(keys, "dispatcher_user_id", "left_anti").where(
         ~F.col("dispatcher_user_id").eqNullSafe(F.lit(settings.pool_id))
     )
-    per_value = unknown.dropDuplicates(["id"]).groupBy("dispatcher_user_id").agg(F.count(F.lit(1)).alias("loads"))
+    per_value = unknown.distinct().groupBy("dispatcher_user_id").agg(F.count(F.lit(1)).alias("loads"))
     normalized = t.reps.select(F.col("user_id").alias("_near"))
     return per_value.join(
         normalized, F.lower(F.trim(per_value["dispatcher_user_id"])) == normalized["_near"], "left"
