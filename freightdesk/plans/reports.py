@@ -13,6 +13,7 @@ from freightdesk.operators import positions
 from freightdesk.operators.delivery import lateness_band
 from freightdesk.operators.toggles import distinct_commands, winning_toggles
 from freightdesk.plans.common import scoring_for
+from freightdesk.plans.metrics import metrics_backfill
 from freightdesk.settings import DEFAULT, JobSettings
 
 
@@ -158,3 +159,68 @@ def rep_snapshot_upsert(spark: SparkSession, tables_dir: str, settings: JobSetti
         F.lit(None).cast("boolean").alias("qualified"),
     )
     return refreshed.unionByName(bare)
+
+
+def qualification_streaks(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: dt.date = dt.date(2024, 1, 3),
+    last_day: dt.date = dt.date(2024, 1, 31),
+    settings: JobSettings = DEFAULT,
+) -> DataFrame:
+    """Per rep over a range of run days: days qualified, longest and current qualified streak.
+
+    Built on the daily qualification history.  Streaks are gaps-and-islands
+    over each rep's days: the day index minus the running count of qualified
+    days is constant along a streak.  Each rep contributes one row per run
+    day, so every window holds a bounded number of rows.
+    """
+    history = metrics_backfill(spark, tables_dir, first_day, last_day, settings).select(
+        "user_id", "as_of_date", "qualified"
+    )
+    day_index = F.datediff("as_of_date", F.lit(first_day))
+    by_day = Window.partitionBy("user_id").orderBy("as_of_date")
+    qualified_days = history.where(F.col("qualified")).withColumn(
+        "island", day_index - F.row_number().over(by_day)
+    )
+    islands = qualified_days.groupBy("user_id", "island").agg(
+        F.count(F.lit(1)).alias("length"), F.max("as_of_date").alias("ends")
+    )
+    per_rep = islands.groupBy("user_id").agg(
+        F.sum("length").alias("qualified_days"),
+        F.max("length").alias("longest_streak"),
+        F.max(F.when(F.col("ends") == F.lit(last_day), F.col("length"))).alias("current_streak"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return history.select("user_id").distinct().join(per_rep, "user_id", "left").select(
+        "user_id",
+        F.coalesce(F.col("qualified_days").cast("bigint"), zero).alias("qualified_days"),
+        F.coalesce(F.col("longest_streak").cast("bigint"), zero).alias("longest_streak"),
+        F.coalesce(F.col("current_streak").cast("bigint"), zero).alias("current_streak"),
+    )
+
+
+def ontime_by_equipment(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT) -> DataFrame:
+    """Scored loads per trailer type: how many, on-time and tracked shares.
+
+    The trailer type is a pass-through field of the load document; the
+    scored loads (at most the per-rep cap) pick it up with a semi-join-reduced
+    lookup on the load id.
+    """
+    s = scoring_for(spark, tables_dir, settings)
+    scored = s.scored_positions.select("id", "on_time", "tracked")
+    kinds = (
+        s.tables.movements.select("id", "equipment")
+        .join(scored.select("id"), "id", "left_semi")
+        .distinct()
+    )
+    per_kind = scored.join(kinds, "id", "left").groupBy("equipment").agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.count_if(F.col("on_time")).alias("on_time"),
+        F.count_if(F.col("tracked")).alias("tracked"),
+    )
+    return per_kind.select(
+        "*",
+        truncated_pct(F.col("on_time"), F.col("loads")).alias("ontime_pct"),
+        truncated_pct(F.col("tracked"), F.col("loads")).alias("tracked_pct"),
+    )

@@ -1,6 +1,12 @@
 """Reference SQL (DuckDB dialect) for the reports in :mod:`freightdesk.plans.reports`."""
 
-from freightdesk.plans.metrics_sql import FACTS_CTES, LAST_POSITION_CTES, REFRESHED_CTES, SCORED_CTES
+from freightdesk.plans.metrics_sql import (
+    FACTS_CTES,
+    LAST_POSITION_CTES,
+    METRICS_BACKFILL_SQL,
+    REFRESHED_CTES,
+    SCORED_CTES,
+)
 
 MANAGER_ROLLUP_SQL = f"""
 WITH {REFRESHED_CTES},
@@ -71,3 +77,25 @@ SELECT * FROM refreshed
 UNION ALL
 SELECT user_id, NULL, NULL, NULL, toggle, NULL, NULL, NULL, NULL, NULL, NULL
 FROM win WHERE user_id NOT IN (SELECT user_id FROM reps)"""
+
+QUALIFICATION_STREAKS_SQL = """
+WITH h AS (""" + METRICS_BACKFILL_SQL + """),
+q AS (SELECT user_id, as_of_date,
+             date_diff('day', DATE '2024-01-03', as_of_date)
+               - row_number() OVER (PARTITION BY user_id ORDER BY as_of_date) AS island
+      FROM h WHERE qualified),
+i AS (SELECT user_id, island, count(*) AS length, max(as_of_date) AS ends FROM q GROUP BY 1, 2),
+r AS (SELECT user_id, sum(length) AS qd, max(length) AS ls,
+             max(CASE WHEN ends = DATE '2024-01-31' THEN length END) AS cs FROM i GROUP BY 1)
+SELECT u.user_id, CAST(coalesce(qd, 0) AS BIGINT) AS qualified_days, CAST(coalesce(ls, 0) AS BIGINT) AS longest_streak,
+       CAST(coalesce(cs, 0) AS BIGINT) AS current_streak
+FROM (SELECT DISTINCT user_id FROM reps) u LEFT JOIN r USING (user_id)"""
+
+ONTIME_BY_EQUIPMENT_SQL = f"""
+WITH {REFRESHED_CTES},
+e AS (SELECT DISTINCT id, equipment FROM movements)
+SELECT e.equipment, count(*) AS loads, count(*) FILTER (WHERE sp.on_time) AS on_time,
+       count(*) FILTER (WHERE sp.tracked) AS tracked,
+       CAST((100 * count(*) FILTER (WHERE sp.on_time)) // count(*) AS BIGINT) AS ontime_pct,
+       CAST((100 * count(*) FILTER (WHERE sp.tracked)) // count(*) AS BIGINT) AS tracked_pct
+FROM sp LEFT JOIN e ON e.id = sp.id GROUP BY e.equipment"""

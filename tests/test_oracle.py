@@ -47,7 +47,8 @@ CASES = [
     (reports, reports_sql, name)
     for name in (
         "manager_rollup", "lateness_buckets", "rolling_ontime_7d", "qualification_changes",
-        "weekly_delivery_trend", "rep_ontime_rank", "rep_snapshot_upsert",
+        "weekly_delivery_trend", "rep_ontime_rank", "rep_snapshot_upsert", "qualification_streaks",
+        "ontime_by_equipment",
     )
 ]
 
