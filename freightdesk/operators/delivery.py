@@ -3,7 +3,8 @@
 The plan for a large fact table is: push ``status = 'D'`` and the needed
 columns into the Parquet scan, evaluate the final stop per row (narrow), drop
 the wide columns, then remove repeated copies with one shuffle hashed on the
-load id.  The per-rep cap is a ranking window that Spark plans as a partial
+load id.  The parsed times are derived once per row (``computed_once``), so
+the window and reject filters above them do not repeat the parsing.  The per-rep cap is a ranking window that Spark plans as a partial
 top-k before the shuffle, so a dispatcher that owns a third of all loads
 sends at most ``k`` rows per map task across the network.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightdesk.functions import times
+from freightdesk.operators.columns import computed_once
 from freightdesk.operators.stops import with_final_stop
 from freightdesk.settings import JobSettings
 
@@ -60,14 +62,10 @@ def delivery_facts(
             {"ignoreNullFields": "false"},
         ),
     )
-    facts = picked.select(
-        "id",
-        "dispatcher_user_id",
-        reason.alias("reason"),
-        appointment.alias("_appointment"),
-        arrival.alias("_arrival"),
-        *([final_json.alias("final_stop_json")] if with_raw else []),
-    )
+    derived = {"reason": reason, "_appointment": appointment, "_arrival": arrival}
+    if with_raw:
+        derived["final_stop_json"] = final_json
+    facts = computed_once(picked, ["id", "dispatcher_user_id"], derived)
     if dedupe:
         # Rows sharing an id are identical copies, so their narrow projections
         # are identical too: a plain distinct removes them with a hash

@@ -18,13 +18,20 @@ STOP_FIELDS = ("movement_sequence", "sched_arrive_early", "sched_arrive_late", "
 
 
 def final_stop_struct(stops: str = "stops") -> Column:
-    """Struct ``(position, stop)`` of the final stop, NULL when there is none."""
+    """Struct ``(position, stop)`` of the final stop, NULL when there is none.
+
+    The last match in stored order is the first match in the reversed array
+    of stop numbers; null stops and null numbers never match.  Built from
+    array functions without lambdas, so it compiles into the surrounding
+    whole-stage code.
+    """
     n = stop_count(stops)
-    positioned = F.transform(
-        F.col(stops), lambda s, i: F.struct((i + 1).alias("position"), s.alias("stop"))
+    from_end = F.array_position(F.reverse(F.col(stops)["movement_sequence"]), n)
+    position = F.when(from_end > 0, (n - from_end + 1).cast("int"))
+    return F.when(
+        position.isNotNull(),
+        F.struct(position.alias("position"), F.element_at(F.col(stops), position).alias("stop")),
     )
-    matches = F.filter(positioned, lambda x: x["stop"]["movement_sequence"] == n)
-    return F.try_element_at(matches, F.lit(-1))
 
 
 def with_final_stop(movements: DataFrame) -> DataFrame:
