@@ -50,13 +50,17 @@ def rolling_ontime_7d(
 ) -> DataFrame:
     """Per rep and day: deliveries and on-time deliveries over the trailing seven days.
 
-    Loads are first counted per (rep, arrival date), which shrinks a hot rep
-    to one row per day before any shuffle; each daily count then contributes
-    to the seven report days it falls in.
+    Only loads arriving within six days before the first report day up to
+    the last one can count, and that range is applied before repeated copies
+    are removed, so the shuffle carries the report range and not the whole
+    history.  Loads are then counted per (rep, arrival date), which shrinks a
+    hot rep to one row per day before any shuffle; each daily count
+    contributes to the seven report days it falls in.
     """
     s = scoring_for(spark, tables_dir, settings)
     keys = s.tables.reps.select(F.col("user_id").alias("dispatcher_user_id"))
-    loads = s.facts.where(F.col("reason").isNull()).join(keys, "dispatcher_user_id", "left_semi")
+    reaches_report = F.to_date("arrival").between(F.lit(first_day - dt.timedelta(days=6)), F.lit(last_day))
+    loads = s.facts.where(F.col("reason").isNull() & reaches_report).join(keys, "dispatcher_user_id", "left_semi")
     daily = loads.groupBy(F.col("dispatcher_user_id").alias("user_id"), F.to_date("arrival").alias("d")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("on_time")).alias("o")
     )
