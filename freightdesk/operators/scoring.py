@@ -19,9 +19,7 @@ def rep_counters(scored: DataFrame) -> DataFrame:
         F.count("id").alias("load_counter"),
         F.count_if(F.col("tracked")).alias("track_counter"),
         F.count_if(F.col("on_time")).alias("ontime_counter"),
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("rank", "id"))), lambda x: x["id"]
-        ).alias("movements"),
+        F.array_sort(F.collect_list(F.struct("rank", "id")))["id"].alias("movements"),
     )
 
 

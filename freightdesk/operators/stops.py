@@ -67,12 +67,15 @@ def parsed_stop_times(movements: DataFrame) -> DataFrame:
 
 
 def sequence_anomalies(movements: DataFrame) -> DataFrame:
-    """Loads whose stop numbers, in stored order, are not exactly 1..n."""
+    """Loads whose stop numbers, in stored order, are not exactly 1..n.
+
+    Uses only lambda-free array functions, so the scan stage stays compiled.
+    """
     n = stop_count()
-    seqs = F.transform("stops", lambda s: s["movement_sequence"])
+    seqs = F.col("stops")["movement_sequence"]
     numbered = movements.select("id", n.alias("stop_count"), seqs.alias("sequences"))
     expected = F.sequence(F.lit(1), F.col("stop_count"))
-    present = F.filter("sequences", lambda x: x.isNotNull())
+    present = F.array_compact("sequences")
     kind = (
         F.when(F.size(F.array_distinct(present)) < F.size(present), F.lit("repeated"))
         .when(~F.coalesce(F.array_sort("sequences") == expected, F.lit(False)), F.lit("gap"))
@@ -86,6 +89,6 @@ def sequence_anomalies(movements: DataFrame) -> DataFrame:
             "stop_count",
             "sequences",
             kind.alias("kind"),
-            F.coalesce(F.exists("sequences", lambda x: x == F.col("stop_count")), F.lit(False)).alias("has_final"),
+            F.coalesce(F.array_contains("sequences", F.col("stop_count")), F.lit(False)).alias("has_final"),
         )
     )

@@ -37,5 +37,5 @@ def local_text(instant: dt.datetime, offset_hours: int = -6) -> str:
 
 
 def movement(mid, dispatcher, status="D", stops=(), order_ref=None, equipment=None, remarks=None):
-    return (mid, dispatcher, status, [tuple(s) for s in stops] if stops is not None else None,
+    return (mid, dispatcher, status, [tuple(s) if s is not None else None for s in stops] if stops is not None else None,
             order_ref, equipment, remarks)

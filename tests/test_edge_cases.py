@@ -63,6 +63,54 @@ def test_final_stop_is_last_stop_numbered_with_the_count(spark):
     assert got["f"]["stop_count"] == 0
 
 
+def _expected_final_position(numbers):
+    """Brute force: 1-based position of the last stop numbered with the stop count."""
+    hits = [i + 1 for i, n in enumerate(numbers) if n is not None and n == len(numbers)]
+    return hits[-1] if hits else None
+
+
+def _expected_anomaly(numbers):
+    """Brute force: None when the numbers are exactly 1..n in order, else the anomaly kind."""
+    n = len(numbers)
+    if n == 0 or numbers == list(range(1, n + 1)):
+        return None
+    present = [x for x in numbers if x is not None]
+    if len(set(present)) < len(present):
+        return "repeated"
+    if None in numbers or sorted(numbers) != list(range(1, n + 1)):
+        return "gap"
+    return "out_of_order"
+
+
+def test_final_stop_and_anomalies_match_brute_force_with_null_numbers(spark):
+    t = "20240120080000-0600"
+    cases = {
+        "a": [1, None, 3],
+        "b": [None, None],
+        "c": [2, None],
+        "d": [3, 1, 2],
+        "e": [1, 1],
+        "f": [2, 2, 1],
+        "g": [1, 2, 4],
+        "h": [None],
+        "i": [1],
+        "j": [2, 1, None, 3],
+    }
+    rows = [movement(k, "x", stops=[stop(n, t) for n in v]) for k, v in cases.items()]
+    # A load whose stop list holds a null entry: it has no number and never matches.
+    rows.append(movement("k", "x", stops=[stop(1, t), None]))
+    folder = write_tables(spark, movements=rows)
+    finals = by_key(metrics.final_stop(spark, folder), "id")
+    anomalies = by_key(quality.stop_sequence_anomalies(spark, folder), "id")
+    for key, numbers in list(cases.items()) + [("k", [1, None])]:
+        assert finals[key]["final_position"] == _expected_final_position(numbers), key
+        want = _expected_anomaly(numbers)
+        got = anomalies.get(key)
+        assert (got["kind"] if got else None) == want, key
+        if got:
+            assert got["has_final"] == (len(numbers) in numbers), key
+
+
 def test_on_time_is_inclusive_of_the_grace(spark):
     appt = dt.datetime(2024, 1, 25, 10, 0)
     folder = write_tables(
