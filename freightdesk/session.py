@@ -61,8 +61,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, "freightdesk", purpose, uuid.uuid4().hex)
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "freightdesk", master: str | None = None) -> SparkSession:
-    """A session configured the way the jobs expect (UTC, AQE, no UI)."""
+    """A session configured the way the jobs expect (UTC, AQE, no UI).
+
+    Stream state (every delivered load id seen, every pool load listed) grows
+    with the data, so it is kept in RocksDB on executor disk with snapshots in
+    the checkpoint rather than in executor memory.  The provider is fixed when
+    a stream's checkpoint is created.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -70,6 +79,7 @@ def build_session(app_name: str = "freightdesk", master: str | None = None) -> S
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
