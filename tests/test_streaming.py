@@ -4,6 +4,7 @@ import tempfile
 
 from freightdesk.plans import metrics, quality, roster
 from freightdesk.streaming import assignments, callins, deliveries, pool, streams_sql, toggles
+from freightdesk.session import ROCKSDB_STATE_STORE
 from freightdesk.sources import versions
 from freightdesk.streaming.common import run_to_completion
 from tests.compare import diff, duck, duck_rows, spark_rows, tables_dir
@@ -112,3 +113,21 @@ def test_live_roster_stream_assigns_each_load_once_to_eligible_reps(spark):
     assert {r["id"] for r in rows} == pool_ids and len(rows) == len(pool_ids)
     qualified = {r["user_id"] for r in spark.read.parquet(f"{source}/reps.parquet").where("qualified = 'true'").collect()}
     assert all(r["user_id"] is None or r["user_id"] in qualified for r in rows)
+
+
+def test_streams_with_rocksdb_state_match_reference_sql(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, ROCKSDB_STATE_STORE)
+    try:
+        folder = tables_dir("sf0.01")
+        for query, sql in (
+            (deliveries.stream_delivery_scoring, streams_sql.STREAM_DELIVERY_SCORING_SQL),
+            (toggles.stream_toggles, streams_sql.STREAM_TOGGLES_SQL),
+        ):
+            df = query(spark, folder)
+            got = spark_rows(df)
+            want = duck_rows(duck(folder), sql, df.columns)
+            assert not diff(got, want), diff(got, want)
+    finally:
+        spark.conf.set(key, previous)
