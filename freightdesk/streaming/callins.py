@@ -2,8 +2,9 @@
 
 Reports are deduplicated by (load, seq) in the state store, then aggregated
 per load with ``max_by`` on the report number, so the result depends on seq
-and not on arrival order or batch boundaries.  Each batch's changed loads
-are merged into the previous published version.
+and not on arrival order or batch boundaries.  Each batch publishes only the
+loads it changed; readers take each load's latest change, so a batch's
+write does not grow with the number of loads ever tracked.
 """
 
 from __future__ import annotations
@@ -13,9 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from freightdesk.operators.positions import tracked_flag
-from freightdesk.sources import versions
 from freightdesk.sources.tables import stream_table
-from freightdesk.streaming.common import folders_for, run_to_completion, trigger_options
+from freightdesk.streaming.common import (
+    current_rows,
+    folders_for,
+    publish_changes,
+    run_to_completion,
+    trigger_options,
+)
 
 POSITIONS = T.StructType(
     [
@@ -48,9 +54,7 @@ def start_callin_stream(spark: SparkSession, tables_dir: str, state_dir: str | N
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         changed = batch.withColumn("tracked", tracked_flag(F.col("latitude"), F.col("longitude")))
-        previous = versions.read_latest(spark, out, POSITIONS, below=batch_id)
-        merged = previous.join(changed.select("movement_id"), "movement_id", "left_anti").unionByName(changed)
-        versions.write_version(merged, out, batch_id)
+        publish_changes(changed.select(*POSITIONS.fieldNames()), out, batch_id)
 
     query = (
         per_load.writeStream.outputMode("update")
@@ -66,4 +70,9 @@ def stream_callin_tracking(spark: SparkSession, tables_dir: str, state_dir: str
     """Run the position stream over the landed reports; returns the current positions."""
     query, folders = start_callin_stream(spark, tables_dir, state_dir)
     run_to_completion(query)
-    return versions.read_latest(spark, folders.output("positions"), POSITIONS)
+    return current_positions(spark, folders)
+
+
+def current_positions(spark: SparkSession, folders) -> DataFrame:
+    """The current position of every load with reports: its row from the latest batch that changed it."""
+    return current_rows(spark, folders.output("positions"), POSITIONS, "movement_id")

@@ -5,10 +5,13 @@ from __future__ import annotations
 import dataclasses
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from freightdesk.session import scratch_folder, use_utc
+from freightdesk.sources import versions
 
 
 @dataclasses.dataclass(frozen=True)
@@ -42,3 +45,26 @@ def run_to_completion(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def publish_changes(changed: DataFrame, out: str, batch_id: int) -> None:
+    """Commit the rows an update-mode batch changed, tagged with the batch id, as version ``batch_id``.
+
+    A batch writes in proportion to the keys it touched, not to the whole
+    table; a replayed batch finds its version committed and writes nothing.
+    """
+    versions.write_version(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out, batch_id)
+
+
+def current_rows(spark: SparkSession, out: str, schema: T.StructType, key: str) -> DataFrame:
+    """The current table behind ``publish_changes``: each key's row from its latest batch.
+
+    An update-mode stream emits the whole aggregate of every key it touches,
+    so a key's latest change is its current row.  The read is one grouped
+    aggregate over the change versions.
+    """
+    tagged = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    changes = versions.read_all_versions(spark, out, tagged)
+    values = [f for f in schema.fieldNames() if f != key]
+    latest = changes.groupBy(key).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
+    return latest.select(key, *[F.col(f"row.{f}").alias(f) for f in values])

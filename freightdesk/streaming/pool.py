@@ -11,7 +11,13 @@ from pyspark.sql import types as T
 from freightdesk.sources import pool_polls as polls
 from freightdesk.sources import versions
 from freightdesk.sources.tables import read_table, stream_table
-from freightdesk.streaming.common import folders_for, run_to_completion, trigger_options
+from freightdesk.streaming.common import (
+    current_rows,
+    folders_for,
+    publish_changes,
+    run_to_completion,
+    trigger_options,
+)
 
 FIRST_SEEN = T.StructType(
     [
@@ -27,7 +33,13 @@ FIRST_SEEN = T.StructType(
 def start_first_seen_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                             continuous: bool = False, interval: str = "1 minute",
                             max_files_per_trigger: int | None = None):
-    """Per load id: first and last poll time, number of polls, first poll id."""
+    """Per load id: first and last poll time, number of polls, first poll id.
+
+    The running aggregate lives in stream state.  Each micro-batch publishes
+    only the rows it changed, tagged with the batch id, so a batch writes in
+    proportion to what it saw, not to every load listed so far; readers take
+    each id's latest change (``first_seen_table``).
+    """
     folders = folders_for(spark, "pool_first_seen", state_dir)
     out = folders.output("first_seen")
     listed = polls.normalize_pool_polls(stream_table(spark, tables_dir, "pool_polls", max_files_per_trigger))
@@ -47,9 +59,7 @@ def start_first_seen_stream(spark: SparkSession, tables_dir: str, state_dir: str
             "id", F.col("first.polled_at").alias("first_seen"), "last_seen", "polls",
             F.col("first.poll_id").alias("first_poll_id"),
         )
-        previous = versions.read_latest(spark, out, FIRST_SEEN, below=batch_id)
-        merged = previous.join(changed.select("id"), "id", "left_anti").unionByName(changed)
-        versions.write_version(merged, out, batch_id)
+        publish_changes(changed, out, batch_id)
 
     query = (
         per_load.writeStream.outputMode("update")
@@ -61,10 +71,15 @@ def start_first_seen_stream(spark: SparkSession, tables_dir: str, state_dir: str
     return query, folders
 
 
+def first_seen_table(spark: SparkSession, folders) -> DataFrame:
+    """The current per-load table: each id's row from the latest batch that changed it."""
+    return current_rows(spark, folders.output("first_seen"), FIRST_SEEN, "id")
+
+
 def stream_pool_first_seen(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     query, folders = start_first_seen_stream(spark, tables_dir, state_dir)
     run_to_completion(query)
-    return versions.read_latest(spark, folders.output("first_seen"), FIRST_SEEN)
+    return first_seen_table(spark, folders)
 
 
 BACKLOG = T.StructType(

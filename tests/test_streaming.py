@@ -49,7 +49,7 @@ def test_callin_stream_in_many_batches(spark):
     land(spark, source, folder, "callins", "seq = 1")
     query, folders = callins.start_callin_stream(spark, folder, max_files_per_trigger=1)
     run_to_completion(query)
-    got = versions.read_latest(spark, folders.output("positions"), callins.POSITIONS)
+    got = callins.current_positions(spark, folders)
     assert not diff(spark_rows(got), spark_rows(metrics.last_position(spark, source)))
 
 
@@ -83,7 +83,7 @@ def test_pool_streams_in_time_ordered_batches(spark):
 
     query, folders = pool.start_first_seen_stream(spark, folder, max_files_per_trigger=1)
     run_to_completion(query)
-    got = versions.read_latest(spark, folders.output("first_seen"), pool.FIRST_SEEN)
+    got = pool.first_seen_table(spark, folders)
     assert not diff(spark_rows(got), duck_rows(con, streams_sql.STREAM_POOL_FIRST_SEEN_SQL, got.columns))
 
     got = pool.stream_pool_backlog(spark, folder)
