@@ -143,9 +143,10 @@ def read_latest(spark: SparkSession, base: str, schema, below: int | None = None
     return read_version(spark, base, v, schema)
 
 
-def read_all_versions(spark: SparkSession, base: str, schema, below: int | None = None) -> DataFrame:
-    """Union of every committed version (for append-only delta folders)."""
-    vs = [v for v in versions(spark, base) if below is None or v < below]
+def read_all_versions(spark: SparkSession, base: str, schema, below: int | None = None,
+                      above: int | None = None) -> DataFrame:
+    """Union of every committed version (for append-only delta folders), optionally in ``(above, below)``."""
+    vs = [v for v in versions(spark, base) if (below is None or v < below) and (above is None or v > above)]
     paths = [_committed_attempt(spark, version_path(base, v)) for v in vs]
     if not paths:
         return spark.createDataFrame([], schema)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from freightdesk.operators.positions import tracked_flag
 from freightdesk.sources.tables import stream_table
 from freightdesk.streaming.common import (
+    compact_changes,
     current_rows,
     folders_for,
     publish_changes,
@@ -76,3 +77,8 @@ def stream_callin_tracking(spark: SparkSession, tables_dir: str, state_dir: str
 def current_positions(spark: SparkSession, folders) -> DataFrame:
     """The current position of every load with reports: its row from the latest batch that changed it."""
     return current_rows(spark, folders.output("positions"), POSITIONS, "movement_id")
+
+
+def compact_positions(spark: SparkSession, folders) -> int | None:
+    """Fold the position changes published so far into one base for cheaper reads."""
+    return compact_changes(spark, folders.output("positions"), POSITIONS, "movement_id")

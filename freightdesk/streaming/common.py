@@ -56,15 +56,56 @@ def publish_changes(changed: DataFrame, out: str, batch_id: int) -> None:
     versions.write_version(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), out, batch_id)
 
 
+def _tagged(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+
+
+def _compacted_dir(out: str) -> str:
+    return out.rstrip("/") + "_compacted"
+
+
+def _latest_per_key(rows: DataFrame, schema: T.StructType, key: str) -> DataFrame:
+    """Each key's row with the highest batch id, batch id kept."""
+    values = [f for f in schema.fieldNames() if f != key] + ["batch_id"]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
+    return latest.select(key, *[F.col(f"row.{f}").alias(f) for f in values])
+
+
+def _change_rows(spark: SparkSession, out: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """The newest compacted base (if any) and the change versions after it, up to ``upto``."""
+    tagged = _tagged(schema)
+    compacted = _compacted_dir(out)
+    below = None if upto is None else upto + 1
+    base_version = versions.latest_version(spark, compacted, below)
+    changes = versions.read_all_versions(spark, out, tagged, below=below, above=base_version)
+    if base_version is None:
+        return changes
+    return versions.read_version(spark, compacted, base_version, tagged).unionByName(changes)
+
+
 def current_rows(spark: SparkSession, out: str, schema: T.StructType, key: str) -> DataFrame:
     """The current table behind ``publish_changes``: each key's row from its latest batch.
 
     An update-mode stream emits the whole aggregate of every key it touches,
     so a key's latest change is its current row.  The read is one grouped
-    aggregate over the change versions.
+    aggregate over the newest compacted base and the changes committed after
+    it.
     """
-    tagged = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    changes = versions.read_all_versions(spark, out, tagged)
-    values = [f for f in schema.fieldNames() if f != key]
-    latest = changes.groupBy(key).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
-    return latest.select(key, *[F.col(f"row.{f}").alias(f) for f in values])
+    return _latest_per_key(_change_rows(spark, out, schema), schema, key).drop("batch_id")
+
+
+def compact_changes(spark: SparkSession, out: str, schema: T.StructType, key: str) -> int | None:
+    """Write the current rows as of the latest committed change as a compacted base.
+
+    Later reads start from this base and only the changes after it, so their
+    cost stops growing with the number of micro-batches.  Safe while the
+    stream runs: batches committed meanwhile carry higher versions and are
+    read on top of the base.  Compacting the same version twice writes once.
+    Returns the version compacted, or None when nothing is committed yet.
+    """
+    upto = versions.latest_version(spark, out)
+    if upto is None:
+        return None
+    rows = _latest_per_key(_change_rows(spark, out, schema, upto), schema, key)
+    versions.write_version(rows, _compacted_dir(out), upto)
+    return upto

@@ -12,6 +12,7 @@ from freightdesk.sources import pool_polls as polls
 from freightdesk.sources import versions
 from freightdesk.sources.tables import read_table, stream_table
 from freightdesk.streaming.common import (
+    compact_changes,
     current_rows,
     folders_for,
     publish_changes,
@@ -76,6 +77,11 @@ def first_seen_table(spark: SparkSession, folders) -> DataFrame:
     return current_rows(spark, folders.output("first_seen"), FIRST_SEEN, "id")
 
 
+def compact_first_seen(spark: SparkSession, folders) -> int | None:
+    """Fold the first-seen changes published so far into one base for cheaper reads."""
+    return compact_changes(spark, folders.output("first_seen"), FIRST_SEEN, "id")
+
+
 def stream_pool_first_seen(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     query, folders = start_first_seen_stream(spark, tables_dir, state_dir)
     run_to_completion(query)

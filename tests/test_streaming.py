@@ -53,6 +53,27 @@ def test_callin_stream_in_many_batches(spark):
     assert not diff(spark_rows(got), spark_rows(metrics.last_position(spark, source)))
 
 
+def test_callin_stream_compacted_between_runs(spark):
+    source = tables_dir("sf0.01")
+    folder = landing_folder(spark, source, "callins")
+    state = tempfile.mkdtemp(prefix="freightdesk-state-")
+    land(spark, source, folder, "callins", "pmod(hash(movement_id, seq), 3) = 0")
+    land(spark, source, folder, "callins", "seq = 1")
+    query, folders = callins.start_callin_stream(spark, folder, state, max_files_per_trigger=1)
+    run_to_completion(query)
+    first = callins.compact_positions(spark, folders)
+    assert callins.compact_positions(spark, folders) == first
+    land(spark, source, folder, "callins", "pmod(hash(movement_id, seq), 3) = 1")
+    query, folders = callins.start_callin_stream(spark, folder, state, max_files_per_trigger=1)
+    run_to_completion(query)
+    assert callins.compact_positions(spark, folders) > first
+    land(spark, source, folder, "callins", "pmod(hash(movement_id, seq), 3) = 2")
+    query, folders = callins.start_callin_stream(spark, folder, state, max_files_per_trigger=1)
+    run_to_completion(query)
+    got = callins.current_positions(spark, folders)
+    assert not diff(spark_rows(got), spark_rows(metrics.last_position(spark, source)))
+
+
 def test_delivery_stream_dedupes_across_batches(spark):
     source = tables_dir("sf0.01")
     folder = landing_folder(spark, source, "movements", static=("reps",))
