@@ -2,8 +2,11 @@
 
 Each micro-batch normalises the polls, keeps pool loads that are not void,
 takes each load's first appearance (earliest poll time, poll id, position),
-drops loads already assigned by committed earlier batches, numbers the rest
-after them, and deals them to the eligible reps in rotation.  The batch's
+keeps only loads never listed in an earlier batch, numbers them after the
+loads assigned so far, and deals them to the eligible reps in rotation.
+Which loads are new comes from a streaming deduplication on the load id,
+whose state remembers every load seen, so a batch does not rescan the
+assignment history.  The batch's
 assignments, reassigned documents, notices, stamps and rejects are committed
 together as one run keyed by the batch id, so a restart that replays the
 batch finds it committed and adds nothing.
@@ -48,11 +51,20 @@ NOTICES = T.StructType(OUTBOX.fields[:2] + [T.StructField("load_id", T.StringTyp
                                              T.StructField("user_id", T.StringType())] + OUTBOX.fields[2:])
 
 
-def first_appearances(batch: DataFrame, pool_id: str) -> DataFrame:
-    """Pool loads listed in the batch, one row per id at its earliest listing."""
-    listed = polls.normalize_pool_polls(batch).where(
+_BRANCH, _NEW_ID = "_branch", "_new_id"
+_RAW, _NEW = "raw", "new"
+
+
+def pool_listings(raw_polls: DataFrame, pool_id: str) -> DataFrame:
+    """Listings of pool loads that are not void, one row per (poll, position)."""
+    return polls.normalize_pool_polls(raw_polls).where(
         (F.col("dispatcher_user_id") == pool_id) & F.col("status").isNotNull() & (F.col("status") != "V")
     )
+
+
+def first_appearances(batch: DataFrame, pool_id: str) -> DataFrame:
+    """Pool loads listed in the batch, one row per id at its earliest listing."""
+    listed = pool_listings(batch, pool_id)
     first = listed.groupBy("id").agg(F.min(F.struct("polled_at", "poll_id", "position")).alias("f"))
     return first.select("id", "f.polled_at", "f.poll_id", "f.position")
 
@@ -113,12 +125,16 @@ def start_assignment_stream(spark: SparkSession, tables_dir: str, state_dir: str
     toggles = read_table(spark, tables_dir, "toggles")
     fixed = None if live_roster else assign_ops.ranked_reps(reps_raw)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(tagged: DataFrame, batch_id: int) -> None:
         if versions.committed(spark, versions.version_path(runs, batch_id)):
             return
+        tagged = tagged.persist()
+        batch = tagged.where(F.col(_BRANCH) == _RAW).drop(_BRANCH, _NEW_ID)
+        new_ids = tagged.where(F.col(_BRANCH) == _NEW).select(F.col(_NEW_ID))
         earlier = versions.read_all_run_outputs(spark, runs, "assignments", ASSIGNED, below=batch_id)
         offset = earlier.count()
-        fresh = first_appearances(batch, settings.pool_id).join(earlier.select("id"), "id", "left_anti")
+        first = first_appearances(batch, settings.pool_id)
+        fresh = first.join(new_ids, first["id"].eqNullSafe(new_ids[_NEW_ID]), "left_semi")
         numbered, _ = with_global_row_number(
             fresh, [F.col("polled_at"), F.col("poll_id"), F.col("position"), F.col("id")], "local_rank"
         )
@@ -159,9 +175,22 @@ def start_assignment_stream(spark: SparkSession, tables_dir: str, state_dir: str
             "rejects": polls.poll_rejects(batch),
         })
         assigned.unpersist()
-
+        tagged.unpersist()
+
+    # Both branches come from one source, so they share its offsets in every
+    # micro-batch: the raw polls, and the ids of pool loads not listed in any
+    # earlier batch (the dedup state remembers every id seen).
+    raw_polls = stream_table(spark, tables_dir, "pool_polls", max_files_per_trigger)
+    raw_branch = raw_polls.select("*", F.lit(_RAW).alias(_BRANCH), F.lit(None).cast("string").alias(_NEW_ID))
+    new_branch = (
+        pool_listings(raw_polls, settings.pool_id)
+        .select(F.col("id").alias(_NEW_ID))
+        .dropDuplicates([_NEW_ID])
+        .select(F.lit(_NEW).alias(_BRANCH), _NEW_ID)
+    )
+    tagged_stream = raw_branch.unionByName(new_branch, allowMissingColumns=True)
     query = (
-        stream_table(spark, tables_dir, "pool_polls", max_files_per_trigger).writeStream
+        tagged_stream.writeStream
         .foreachBatch(process)
         .option("checkpointLocation", folders.checkpoint)
         .trigger(**trigger_options(continuous, interval))
