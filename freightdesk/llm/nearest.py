@@ -9,20 +9,18 @@ then ranked by their exact inner product.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-TABLES, DIRECTIONS = 4, 10
+TABLES, DIRECTIONS = 4, 5
 #: Width of a cell in standard deviations of the projections.
-WIDTH = 1.2
+WIDTH = 1.4
 #: Share of the vectors that a query visits in each table.
-VISITED = 0.3
+VISITED = 0.35
 #: Vectors in one shard of the index.
-SHARD_VECTORS = 4096
+SHARD_VECTORS = 8192
 
 
 class ShardIndex:
@@ -44,25 +42,28 @@ class ShardIndex:
             width = max(WIDTH * float(places.std()), 1e-9)
             shift = rng.random(DIRECTIONS) * width
             cells, member, sizes = np.unique(
-                np.floor((places + shift) / width), axis=0, return_inverse=True, return_counts=True
+                np.floor((places + shift) / width).astype(np.int64), axis=0, return_inverse=True, return_counts=True
             )
-            self.tables.append((directions, shift, width, cells * width, member.ravel(), sizes))
+            self.tables.append((directions, shift, width, cells, member.ravel(), sizes))
 
-    def search(self, queries: np.ndarray, visited: float) -> Iterator[np.ndarray]:
+    def search(self, queries: np.ndarray, visited: float) -> np.ndarray:
         """The candidates of each query, as a mask over the shard's vectors."""
         norms = np.linalg.norm(queries, axis=1, keepdims=True)
         lifted = np.column_stack([queries / norms, np.zeros(len(queries))])
         found = np.zeros((len(queries), len(self.vectors)), bool)
-        for directions, shift, width, corners, member, sizes in self.tables:
-            places = lifted @ directions + shift
-            for k, place in enumerate(places):
-                gap = np.maximum(np.maximum(corners - place, place - corners - width), 0)
-                order = np.argsort((gap**2).sum(axis=1), kind="stable")
-                seen = np.cumsum(sizes[order])
-                reached = np.zeros(len(sizes), bool)
-                reached[order[: np.searchsorted(seen, visited * len(self.vectors)) + 1]] = True
-                found[k] |= reached[member]
-        return iter(found)
+        for directions, shift, width, cells, member, sizes in self.tables:
+            places = (lifted @ directions + shift) / width
+            distance = np.zeros((len(queries), len(cells)), np.float32)
+            for d in range(DIRECTIONS):  # a cell's distance is the sum of its gaps along the directions
+                slices, at = np.unique(cells[:, d], return_inverse=True)
+                gap = np.maximum(np.maximum(slices - places[:, d : d + 1], places[:, d : d + 1] - slices - 1), 0)
+                distance += (gap**2).astype(np.float32)[:, at.ravel()]
+            order = np.argsort(distance, axis=1)
+            seen = np.cumsum(sizes[order], axis=1) - sizes[order]
+            reached = np.zeros(distance.shape, bool)
+            np.put_along_axis(reached, order, seen < visited * len(self.vectors), axis=1)
+            found |= reached[:, member]
+        return found
 
 
 def nearest_neighbours(
