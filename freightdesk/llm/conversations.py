@@ -54,10 +54,12 @@ def _ancestors(messages: DataFrame) -> list[DataFrame]:
         far = near.select(
             F.col("message_id").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"), F.col("depth").alias("_depth")
         )
-        doubled = near.join(far, "up", "left").select(
+        # Messages that have reached their root are final; only the others are joined again.
+        further = near.where("up is not null").join(far, "up").select(
             "tree_id", "message_id", F.col("_up").alias("up"),
-            (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
+            (F.col("total") + F.col("_total")).alias("total"), (F.col("depth") + F.col("_depth")).alias("depth"),
         )
+        doubled = further.unionByName(near.where("up is null"))
         tables.append(reliable_checkpoint(doubled))
     return tables
 
