@@ -164,7 +164,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, trainable: Column, rows_p
     """Learn from the texts of ``docs`` whose doc_id has one ``toxic`` label (0 or 1) in ``labels``, where ``trainable`` holds.
 
     At most about ``rows_per_label`` texts of each label are used, drawn by a
-    hash of the text, and one of those that share their lowest shingle.  Two thirds of them give the stems,
+    hash of the id, and one of those that share their lowest shingle.  Two thirds of them give the stems,
     the rest the weights.  A stem is an insult if it is forty times as common in
     toxic texts as in clean ones, at most one in fifty of its texts is clean, and
     chance would bring them together less than about once in a million times.
@@ -174,12 +174,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, trainable: Column, rows_p
         .agg(F.min("toxic").alias("_toxic"), F.max("toxic").alias("_highest")).where("_toxic = _highest")
     )
     sizes = {r["_toxic"]: r["count"] for r in marks.where(trainable).groupBy("_toxic").count().collect()}
-    draw = F.pmod(F.xxhash64("text", F.lit("toxic")), F.lit(1 << 30)) / float(1 << 30)
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("toxic")), F.lit(1 << 30)) / float(1 << 30)
     share = F.when(F.col("_toxic") == 1, min(1.0, rows_per_label / sizes.get(1, 1))).otherwise(min(1.0, rows_per_label / sizes.get(0, 1)))
     fold = F.pmod(F.xxhash64("text", F.lit("fold")), F.lit(3))
-    sample = (
-        docs.where(trainable & F.col("text").isNotNull()).select("doc_id", "text").join(marks, "doc_id").where(draw < share)
-    )
+    drawn = marks.where(trainable & (draw < share)).select("doc_id", "_toxic")  # bounded, so the texts need no shuffle
+    sample = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     # Near copies would make every word of one toxic text look like an insult, so few of each group may stay.
     sketch = lambda rows, data, offsets: [pa.array([s[:1].tobytes() for s in shingle_sets(data, offsets, 4)], pa.binary())]
     sample = (
