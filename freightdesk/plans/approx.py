@@ -4,15 +4,11 @@ Distinct counts use mergeable HLL sketches (Apache DataSketches, built into
 Spark) that combine map-side, so a group of any size ships one small sketch
 per task.  They are exact for small groups and within a fraction of a
 percent for large ones.  Quantiles use ``percentile_approx``.  Heavy hitters
-use a consistent hash sample of load ids: copies of a load are all in or all
-out, and the sample rate is chosen so the sample is large enough for the
-share tolerance, which at small scale means every load.
+are counted exactly, as map-side combining leaves little to gain from a sample.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +18,6 @@ from freightdesk.sources import pool_polls as polls
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
-TOP_SAMPLE_TARGET = 4_000_000
 
 
 def distinct_estimate(col):
@@ -70,23 +65,15 @@ def approx_lateness_quantiles(spark: SparkSession, tables_dir: str, settings: Jo
 def approx_top_dispatchers(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` dispatchers owning the largest share of delivered loads.
 
-    Loads are sampled by a hash of their id at a rate that keeps about
-    ``TOP_SAMPLE_TARGET`` loads (all of them when there are fewer), then
-    counted exactly within the sample; the sample's standard error on a share
-    stays far below a tenth of a percent.  The final top-k is a distributed
-    ``orderBy().limit()``.
+    Every distinct load counts: copies are removed by a hash aggregate on
+    (id, dispatcher), which spreads by load id however many loads one
+    dispatcher owns.  The final top-k is a distributed ``orderBy().limit()``.
     """
     movements = Tables(spark, tables_dir).movements
     delivered = movements.where((F.col("status") == "D") & F.col("dispatcher_user_id").isNotNull())
-    rows = delivered.count()
-    rate = 1.0 if rows <= TOP_SAMPLE_TARGET else TOP_SAMPLE_TARGET / rows
-    buckets = 1 << 20
-    keep = math.ceil(rate * buckets)
-    sampled = delivered.select("id", "dispatcher_user_id")
-    if keep < buckets:
-        sampled = sampled.where(F.pmod(F.xxhash64("id"), F.lit(buckets)) < keep)
     per_value = (
-        sampled.distinct()
+        delivered.select("id", "dispatcher_user_id")
+        .distinct()
         .groupBy("dispatcher_user_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -62,7 +62,10 @@ class AssignmentRun:
         return notices_for(assignments, self.tables.reps)
 
     def documents(self, assignments: DataFrame) -> DataFrame:
-        return assignment.reassigned_documents(distinct_movements(self.tables.movements), assignments)
+        """Only pool documents of assigned loads are shuffled to remove copies."""
+        placed = assignments.where(F.col("user_id").isNotNull()).select("id")
+        pool = self.tables.movements.where(F.col("dispatcher_user_id") == self.settings.pool_id)
+        return assignment.reassigned_documents(distinct_movements(pool.join(placed, "id", "left_semi")), assignments)
 
 
 def run_for(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT) -> AssignmentRun:

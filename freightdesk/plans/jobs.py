@@ -21,13 +21,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightdesk.operators import assignment as assign_ops
-from freightdesk.plans.assignment import outbox_of, run_for
-from freightdesk.plans.common import scoring_for
+from freightdesk.plans.assignment import AssignmentRun, outbox_of
+from freightdesk.plans.common import Tables, scoring_for
 from freightdesk.plans.metrics import digest_message, metrics_backfill
 from freightdesk.plans.quality import quarantine
 from freightdesk.plans.reports import rep_snapshot_upsert
@@ -74,22 +75,58 @@ def latest_rep_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
     return versions.read_run_output(spark, versions.version_path(base, v), "reps")
 
 
+class TablesAfterRuns(Tables):
+    """The landed tables as earlier assignment runs under ``runs_dir`` leave them.
+
+    Loads handed out are no longer in the pool, and each rep was last used when
+    last stamped.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, runs_dir: str) -> None:
+        super().__init__(spark, tables_dir)
+        self.runs_dir = runs_dir
+
+    @cached_property
+    def handed_out(self) -> DataFrame:
+        schema = "id string, load_rank long, user_id string"
+        earlier = versions.read_all_run_outputs(self.spark, self.runs_dir, "assignments", schema)
+        return earlier.where("user_id is not null").select("id")
+
+    @cached_property
+    def movements(self) -> DataFrame:
+        return self._read("movements").join(self.handed_out, "id", "left_anti")
+
+    @cached_property
+    def reps(self) -> DataFrame:
+        stamps = versions.read_all_run_outputs(self.spark, self.runs_dir, "stamps", "user_id string, last_used timestamp")
+        newest = stamps.groupBy("user_id").agg(F.max("last_used").alias("_stamp"))
+        landed = self._read("reps")
+        stamp = F.date_format("_stamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        return landed.join(newest, "user_id", "left").withColumn("last_used", F.coalesce(stamp, "last_used")).select(landed.columns)
+
+
 def run_assignment(spark: SparkSession, tables_dir: str, output_dir: str, run_id: int,
                    settings: JobSettings = DEFAULT, drain: bool = False) -> str:
     """Run one assignment and publish every output in one commit.
 
     ``drain`` deals the whole pool in rotation instead of one load per rep.
+    A run goes on from the runs committed before it: it offers what they left
+    in the pool, to the reps whose turn comes next.
     """
-    run = run_for(spark, tables_dir, settings)
-    run_dir = versions.version_path(os.path.join(output_dir, "assignment_runs"), run_id)
+    runs_dir = os.path.join(output_dir, "assignment_runs")
+    run_dir = versions.version_path(runs_dir, run_id)
     if versions.committed(spark, run_dir):
         return run_dir
+    tables = TablesAfterRuns(spark, tables_dir, runs_dir)
+    run = AssignmentRun(tables, settings)
+    # Stamps count on from those of earlier runs, which may have had the same as_of.
+    turn = F.col("load_rank") + F.lit(tables.handed_out.count())
     assigned = reliable_checkpoint(run.drained if drain else run.once)
     versions.publish_run(spark, run_dir, {
         "assignments": assigned,
         "movement_updates": run.documents(assigned),
         "notices": run.notices(assigned),
-        "stamps": assign_ops.last_used_stamps(assigned, settings.as_of),
+        "stamps": assign_ops.last_used_stamps(assigned.withColumn("load_rank", turn), settings.as_of),
         "rejects": rep_rejects(run.tables.reps),
     })
     return run_dir

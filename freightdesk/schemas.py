@@ -72,12 +72,19 @@ POOL_POLLS = T.StructType(
     ]
 )
 
+ASSIGNMENT_LOG = "assignment_id bigint, load_id string, user_id string, assigned_at timestamp"
+REP_VERSIONS = "version_id bigint, as_of timestamp, committed_at timestamp"
+VERSION_READS = "read_id bigint, consumer string, version_id bigint, read_at timestamp"
+
 BY_TABLE = {
     "reps": REPS,
     "movements": MOVEMENTS,
     "callins": CALLINS,
     "toggles": TOGGLES,
     "pool_polls": POOL_POLLS,
+    "assignment_log": ASSIGNMENT_LOG,
+    "rep_versions": REP_VERSIONS,
+    "version_reads": VERSION_READS,
 }
 
 REJECTS = T.StructType(

@@ -16,13 +16,21 @@ from pyspark.sql import functions as F
 LOAD_FIELDS = ("id", "dispatcher_user_id", "status", "order_ref")
 
 
-def _parsed(body: Column) -> Column:
-    return F.try_parse_json(body)
+def parsed_body(body: Column) -> Column:
+    """The body as a variant, or NULL if it is not exactly one JSON value.
+
+    The parser stops after the first value and ignores what follows.  A body
+    that also parses as the one item of an array and as the one value of an
+    object has nothing left over.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(body))
 
 
 def body_kind(body: Column) -> Column:
     """'none' (SQL or JSON null), 'object', 'array' or 'bad' for a raw body."""
-    v = _parsed(body)
+    v = parsed_body(body)
     shape = F.schema_of_variant(v)
     objects_only = F.forall(
         F.try_variant_get(v, "$", "array<variant>"),
@@ -39,7 +47,7 @@ def body_kind(body: Column) -> Column:
 
 
 def _listed_loads(body: Column, kind: Column) -> Column:
-    v = _parsed(body)
+    v = parsed_body(body)
     return (
         F.when(kind == "object", F.array(v))
         .when(kind == "array", F.try_variant_get(v, "$", "array<variant>"))

@@ -58,7 +58,8 @@ _RAW, _NEW = "raw", "new"
 def pool_listings(raw_polls: DataFrame, pool_id: str) -> DataFrame:
     """Listings of pool loads that are not void, one row per (poll, position)."""
     return polls.normalize_pool_polls(raw_polls).where(
-        (F.col("dispatcher_user_id") == pool_id) & F.col("status").isNotNull() & (F.col("status") != "V")
+        F.col("id").isNotNull() & (F.col("dispatcher_user_id") == pool_id)
+        & F.col("status").isNotNull() & (F.col("status") != "V")
     )
 
 
@@ -120,33 +121,37 @@ def start_assignment_stream(spark: SparkSession, tables_dir: str, state_dir: str
                             max_files_per_trigger: int | None = None):
     folders = folders_for(spark, "assignments_live" if live_roster else "assignments", state_dir)
     runs = folders.output("runs")
-    reps_raw = read_table(spark, tables_dir, "reps")
-    movements = distinct_movements(read_table(spark, tables_dir, "movements"))
-    toggles = read_table(spark, tables_dir, "toggles")
-    fixed = None if live_roster else assign_ops.ranked_reps(reps_raw)
+    fixed = None if live_roster else assign_ops.ranked_reps(read_table(spark, tables_dir, "reps"))
 
     def process(tagged: DataFrame, batch_id: int) -> None:
         if versions.committed(spark, versions.version_path(runs, batch_id)):
             return
+        # Opened anew in every batch, so that files landed since the start count.
+        reps_raw, raw_movements, toggles = (read_table(spark, tables_dir, t) for t in ("reps", "movements", "toggles"))
         tagged = tagged.persist()
         batch = tagged.where(F.col(_BRANCH) == _RAW).drop(_BRANCH, _NEW_ID)
         new_ids = tagged.where(F.col(_BRANCH) == _NEW).select(F.col(_NEW_ID))
         earlier = versions.read_all_run_outputs(spark, runs, "assignments", ASSIGNED, below=batch_id)
-        offset = earlier.count()
+        so_far = latest_assignments(earlier)
+        offset = so_far.agg(F.coalesce(F.max("load_rank"), F.lit(0))).first()[0]
         first = first_appearances(batch, settings.pool_id)
         fresh = first.join(new_ids, first["id"].eqNullSafe(new_ids[_NEW_ID]), "left_semi")
         numbered, _ = with_global_row_number(
             fresh, [F.col("polled_at"), F.col("poll_id"), F.col("position"), F.col("id")], "local_rank"
         )
-        loads = numbered.withColumn("load_rank", F.col("local_rank") + F.lit(offset))
+        loads = numbered.withColumn("load_rank", F.col("local_rank") + F.lit(offset)).drop("position")
         if fixed is None:
             until = batch.agg(F.max("polled_at").alias("until"))
             stamps = versions.read_all_run_outputs(spark, runs, "stamps", STAMPS, below=batch_id)
             latest_stamps = stamps.groupBy("user_id").agg(F.max("last_used").alias("last_used"))
             reps, u = _live_roster(reps_raw, toggles, until, latest_stamps)
-            dealt = assign_ops.assign_round_robin(
-                loads.withColumn("load_rank", F.col("local_rank")), reps, u
-            ).select("id", F.col("load_rank").alias("local_rank"), "user_id")
+            # Loads that found nobody eligible wait at the head of the queue.
+            waiting = so_far.where(F.col("user_id").isNull()).select("id", "load_rank", "poll_id").crossJoin(
+                F.broadcast(until.select(F.col("until").alias("polled_at")))
+            )
+            queue = waiting.unionByName(loads.select("id", "load_rank", "poll_id", "polled_at"))
+            loads, _ = with_global_row_number(queue, [F.col("load_rank")], "local_rank")
+            dealt = assign_ops.assign_round_robin(loads.withColumn("load_rank", F.col("local_rank")), reps, u)
             assigned = loads.join(dealt.select("id", "user_id"), "id", "left")
         else:
             reps, u = fixed
@@ -154,13 +159,14 @@ def start_assignment_stream(spark: SparkSession, tables_dir: str, state_dir: str
                 assign_ops.assign_round_robin(loads, reps, u).select("id", "user_id"), "id", "left"
             )
         assigned = assigned.select("id", "load_rank", "poll_id", "user_id", "polled_at").persist()
+        movements = distinct_movements(raw_movements.join(assigned.select("id"), "id", "left_semi"))
         lookup = lookup_documents(assigned, movements, settings.pool_id)
         clean = lookup.where(~F.col("conflict")).select("id", "user_id")
         batch_time = assigned.agg(
             F.greatest(F.max("polled_at"), F.lit(settings.as_of)).alias("base")
         )
         stamped = (
-            assigned.where(F.col("user_id").isNotNull())
+            assigned.join(clean.select("id"), "id", "left_semi")  # a load in conflict uses up nobody's turn
             .groupBy("user_id")
             .agg(F.max("load_rank").alias("m"))
             .crossJoin(F.broadcast(batch_time))
@@ -199,8 +205,14 @@ def start_assignment_stream(spark: SparkSession, tables_dir: str, state_dir: str
     return query, folders
 
 
+def latest_assignments(runs: DataFrame) -> DataFrame:
+    """One row per load: a waiting load is written by every run until one assigns it."""
+    rows = runs.groupBy("id").agg(F.max(F.struct(F.col("user_id").isNotNull(), "load_rank", "poll_id", "user_id")).alias("row"))
+    return rows.select("id", "row.load_rank", "row.poll_id", "row.user_id")
+
+
 def assignments_so_far(spark: SparkSession, folders) -> DataFrame:
-    return versions.read_all_run_outputs(spark, folders.output("runs"), "assignments", ASSIGNED)
+    return latest_assignments(versions.read_all_run_outputs(spark, folders.output("runs"), "assignments", ASSIGNED))
 
 
 def stream_assignments(spark: SparkSession, tables_dir: str, state_dir: str | None = None,

@@ -119,8 +119,8 @@ def backlog_windows(poll_rows: DataFrame, watermark: str | None) -> DataFrame:
                     F.coalesce(
                         F.transform(
                             F.when(F.col("body_kind").isin("object", "array"),
-                                   F.when(F.col("body_kind") == "object", F.array(F.try_parse_json("body")))
-                                   .otherwise(F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>"))),
+                                   F.when(F.col("body_kind") == "object", F.array(polls.parsed_body(F.col("body"))))
+                                   .otherwise(F.try_variant_get(polls.parsed_body(F.col("body")), "$", "array<variant>"))),
                             lambda v: F.try_variant_get(v, "$.id", "string"),
                         ),
                         F.array().cast("array<string>"),

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("reps", "movements", "callins", "toggles", "pool_polls")
+TABLES = ("reps", "movements", "callins", "toggles", "pool_polls", "assignment_log", "rep_versions", "version_reads")
 
 
 def tables_dir(scale: str) -> str:

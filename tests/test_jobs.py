@@ -92,3 +92,15 @@ def test_repeated_runs_with_stamps_equal_the_drained_deal(spark):
             stamps[row["user_id"]] = row["last_used"].isoformat()
         remaining = [m for m in remaining if m[0] not in placed]
     assert placed == expected
+
+
+def test_the_next_run_offers_what_is_left_to_whose_turn_it_is(spark, tmp_path):
+    folder, out = tables_dir("sf0.01"), str(tmp_path)
+    runs = [jobs.run_assignment(spark, folder, out, run_id=n) for n in (1, 2)]
+    first, second = (
+        [(r["id"], r["user_id"]) for r in versions.read_run_output(spark, run, "assignments").where("user_id is not null").orderBy("load_rank").collect()]
+        for run in runs
+    )
+    assert first and second and not {i for i, _ in first} & {i for i, _ in second}
+    drained = {r["id"]: r["user_id"] for r in assignment.assign_loads_drain(spark, folder).collect()}
+    assert all(drained[i] == user for i, user in first + second)
