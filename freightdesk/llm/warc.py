@@ -168,7 +168,7 @@ def merge_runs(runs: list[list], key=lambda x: x) -> Iterator:
         if node >= size:
             return following(node - size)
         left, right = play(2 * node), play(2 * node + 1)
-        winner, losers[node] = (left, right) if beats(left, right) or left[0] else (right, left)
+        winner, losers[node] = (right, left) if beats(right, left) else (left, right)
         return winner
 
     winner = play(1)
