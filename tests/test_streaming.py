@@ -8,6 +8,7 @@ from freightdesk.session import ROCKSDB_STATE_STORE
 from freightdesk.sources import versions
 from freightdesk.streaming.common import run_to_completion
 from tests.compare import diff, duck, duck_rows, spark_rows, tables_dir
+from tests.tables import rep, write_tables
 
 
 def landing_folder(spark, source, table, static=("reps", "movements", "toggles")):
@@ -152,3 +153,18 @@ def test_streams_with_rocksdb_state_match_reference_sql(spark):
             assert not diff(got, want), diff(got, want)
     finally:
         spark.conf.set(key, previous)
+
+
+def test_a_load_waits_until_somebody_is_eligible(spark, tmp_path):
+    folder = write_tables(spark, reps=[rep("u1", in_office="no", qualified="true")])
+    spark.sql("SELECT 1L AS event_id, timestamp'2024-01-30 10:30:00' AS ts, 'u1' AS user_id, 'yes' AS toggle").write.parquet(
+        f"{folder}/toggles.parquet", mode="overwrite"
+    )
+    listed = '{"id":"%s","dispatcher_user_id":"pool","status":"A"}'
+    state = str(tmp_path / "state")
+    for n, hour in ((1, 10), (2, 11)):
+        spark.sql(f"SELECT {n}L AS poll_id, timestamp'2024-01-30 {hour}:00:00' AS polled_at, '{listed % n}' AS body").coalesce(1).write.parquet(
+            f"{folder}/pool_polls.parquet", mode="overwrite" if n == 1 else "append"
+        )
+        found = assignments.stream_assignments_live_roster(spark, folder, state).collect()
+        assert {(r["id"], r["load_rank"], r["user_id"]) for r in found} == ({("1", 1, None)} if n == 1 else {("1", 1, "u1"), ("2", 2, "u1")})
