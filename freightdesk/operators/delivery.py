@@ -20,6 +20,7 @@ from freightdesk.operators.stops import with_final_stop
 from freightdesk.settings import JobSettings
 
 DELIVERED = "D"
+CAP_GROUPS = 64
 
 NO_FINAL_STOP = "no_final_stop"
 BAD_APPOINTMENT = "bad_appointment"
@@ -90,6 +91,15 @@ def loads_in_window(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("reason").isNull() & F.col("in_window"))
 
 
+def latest_loads(loads: DataFrame, group: list[str], k: int) -> DataFrame:
+    """The ``k`` latest loads of each group by arrival, ties by id, numbered ``rank``.
+
+    Copies of a load share a rank and are removed after the cap.
+    """
+    latest_first = Window.partitionBy(*group).orderBy(F.col("arrival").desc(), F.col("id").asc())
+    return loads.withColumn("rank", F.dense_rank().over(latest_first)).where(F.col("rank") <= k).distinct()
+
+
 def latest_loads_per_rep(window_loads: DataFrame, reps: DataFrame, k: int) -> DataFrame:
     """Each rep's ``k`` latest in-window loads: the scored loads.
 
@@ -101,9 +111,14 @@ def latest_loads_per_rep(window_loads: DataFrame, reps: DataFrame, k: int) -> Da
     rank filter runs as a partial top-k ahead of the shuffle, and before the
     semi-join with the rep keys; both depend only on the dispatcher, so the
     order does not change the result.
+
+    Every scan task may send ``k`` rows of one busy rep.  They are capped in
+    ``CAP_GROUPS`` groups of tasks first, so the last step sees at most
+    ``CAP_GROUPS * k`` rows of a rep however long the table is.
     """
-    w = Window.partitionBy("dispatcher_user_id").orderBy(F.col("arrival").desc(), F.col("id").asc())
-    capped = window_loads.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
+    columns = ["dispatcher_user_id", "id", "arrival", "appointment", "on_time"]
+    grouped = window_loads.select(*columns, (F.spark_partition_id() % CAP_GROUPS).alias("_tasks"))
+    capped = latest_loads(latest_loads(grouped, ["dispatcher_user_id", "_tasks"], k).select(*columns), ["dispatcher_user_id"], k)
     rep_keys = reps.select(F.col("user_id").alias("dispatcher_user_id"))
     return (
         capped.select(
@@ -114,7 +129,6 @@ def latest_loads_per_rep(window_loads: DataFrame, reps: DataFrame, k: int) -> Da
             "appointment",
             "on_time",
         )
-        .distinct()
         .join(rep_keys, "dispatcher_user_id", "left_semi")
         .withColumnRenamed("dispatcher_user_id", "user_id")
     )

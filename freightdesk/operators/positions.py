@@ -61,8 +61,7 @@ def attach_positions(loads: DataFrame, callins: DataFrame, key: str = "id") -> D
 
     Adds latitude, longitude, tracked and has_callins; never multiplies load
     rows, since positions are one row per load.  Reports of other loads are
-    dropped by the join; on large inputs Spark's runtime Bloom filter on the
-    join key prunes them at the scan.
+    reduced to one row per load and map task before the join drops them.
     """
     positions = load_positions(callins)
     joined = loads.join(positions, loads[key] == positions["movement_id"], "left")

@@ -46,6 +46,10 @@ class Tables:
     def pool_polls(self) -> DataFrame:
         return self._read("pool_polls")
 
+    @cached_property
+    def assignment_log(self) -> DataFrame:
+        return self._read("assignment_log")
+
 
 @dataclasses.dataclass
 class Scoring:

@@ -150,13 +150,13 @@ def run_metrics_backfill(spark: SparkSession, tables_dir: str, output_dir: str,
     own, so a rerun of some days replaces exactly those days.
     """
     base = os.path.join(output_dir, "backfill")
-    attempt = os.path.join(base, f"attempt={uuid.uuid4().hex}")
+    attempt = f"attempt={uuid.uuid4().hex}"
     history = metrics_backfill(spark, tables_dir, first_day, last_day, settings)
-    history.write.partitionBy("as_of_date").parquet(attempt)
+    history.write.partitionBy("as_of_date").parquet(os.path.join(base, attempt))
     day = first_day
     while day <= last_day:
         versions.commit_pointer(spark, os.path.join(base, f"as_of_date={day.isoformat()}"),
-                                os.path.join(attempt, f"as_of_date={day.isoformat()}"))
+                                f"../{attempt}/as_of_date={day.isoformat()}")
         day += dt.timedelta(days=1)
     return base
 

@@ -134,7 +134,7 @@ def metrics_backfill(
     s = scoring_for(spark, tables_dir, settings)
     ndays = (last_day - first_day).days + 1
     days = [first_day + dt.timedelta(days=i) for i in range(ndays)]
-    scorable = s.facts_with_copies.where(F.col("reason").isNull())
+    scorable = s.facts_with_copies.where(F.col("reason").isNull() & (F.col("arrival") > settings.for_day(first_day).cutoff))
     top = delivery.latest_loads_per_rep(scorable, s.tables.reps, settings.max_loads_per_rep)
     with_tracking = positions.attach_positions(top, s.tables.callins)
     run_days = F.array(

@@ -228,3 +228,29 @@ def ontime_by_equipment(spark: SparkSession, tables_dir: str, settings: JobSetti
         truncated_pct(F.col("on_time"), F.col("loads")).alias("ontime_pct"),
         truncated_pct(F.col("tracked"), F.col("loads")).alias("tracked_pct"),
     )
+
+
+def rep_weekly_scorecard_history(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: dt.date = dt.date(2024, 1, 3),
+    last_day: dt.date = dt.date(2024, 1, 31),
+    settings: JobSettings = DEFAULT,
+) -> DataFrame:
+    """Per rep and week (from Monday): days qualified, and percentages with their change, to see who is slipping.
+
+    Each day of the qualification history already covers the whole lookback,
+    so a week shows the counters of its last day.
+    """
+    history = metrics_backfill(spark, tables_dir, first_day, last_day, settings)
+    counters = ["load_counter", "track_counter", "ontime_counter"]
+    weekly = history.groupBy("user_id", F.trunc("as_of_date", "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if("qualified").alias("qualified_days"),
+        *[F.max_by(c, "as_of_date").alias(c) for c in counters],
+    ).withColumns({
+        "tracking": truncated_pct(F.col("track_counter"), F.col("load_counter")),
+        "ontime": truncated_pct(F.col("ontime_counter"), F.col("load_counter")),
+    })
+    by_week = Window.partitionBy("user_id").orderBy("week_start")
+    return weekly.withColumns({f"{c}_change": F.col(c) - F.lag(c).over(by_week) for c in ("tracking", "ontime")})

@@ -99,3 +99,15 @@ SELECT e.equipment, count(*) AS loads, count(*) FILTER (WHERE sp.on_time) AS on_
        CAST((100 * count(*) FILTER (WHERE sp.on_time)) // count(*) AS BIGINT) AS ontime_pct,
        CAST((100 * count(*) FILTER (WHERE sp.tracked)) // count(*) AS BIGINT) AS tracked_pct
 FROM sp LEFT JOIN e ON e.id = sp.id GROUP BY e.equipment"""
+
+REP_WEEKLY_SCORECARD_HISTORY_SQL = f"""
+WITH history AS ({METRICS_BACKFILL_SQL}),
+weekly AS (
+  SELECT user_id, CAST(date_trunc('week', as_of_date) AS DATE) AS week_start, count(*) AS days,
+         count(*) FILTER (WHERE qualified) AS qualified_days, arg_max(load_counter, as_of_date) AS load_counter,
+         arg_max(track_counter, as_of_date) AS track_counter, arg_max(ontime_counter, as_of_date) AS ontime_counter
+  FROM history GROUP BY ALL),
+rated AS (SELECT *, 100 * track_counter // nullif(load_counter, 0) AS tracking,
+                 100 * ontime_counter // nullif(load_counter, 0) AS ontime FROM weekly)
+SELECT r.*, r.tracking - b.tracking AS tracking_change, r.ontime - b.ontime AS ontime_change
+FROM rated r LEFT JOIN rated b ON b.user_id = r.user_id AND b.week_start = r.week_start - INTERVAL 7 DAY"""

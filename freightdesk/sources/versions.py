@@ -74,7 +74,7 @@ def _commit(spark: SparkSession, folder: str, target: str) -> None:
 
 
 def commit_pointer(spark: SparkSession, folder: str, target: str) -> None:
-    """Commit ``folder`` as a pointer to ``target`` (a path written elsewhere)."""
+    """Commit ``folder`` as a pointer to ``target``, a path written elsewhere, absolute or relative to ``folder``."""
     _commit(spark, folder, target)
 
 

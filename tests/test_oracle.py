@@ -5,6 +5,10 @@ import pytest
 from freightdesk.plans import (
     assignment,
     assignment_sql,
+    dispatch,
+    dispatch_sql,
+    log_audits,
+    log_audits_sql,
     metrics,
     metrics_sql,
     quality,
@@ -48,8 +52,10 @@ CASES = [
     for name in (
         "manager_rollup", "lateness_buckets", "rolling_ontime_7d", "qualification_changes",
         "weekly_delivery_trend", "rep_ontime_rank", "rep_snapshot_upsert", "qualification_streaks",
-        "ontime_by_equipment",
+        "ontime_by_equipment", "rep_weekly_scorecard_history",
     )
+] + [(dispatch, dispatch_sql, name) for name in ("current_reps", "dispatch_cycle")] + [
+    (log_audits, log_audits_sql, name) for name in ("assignment_reconciliation", "assignment_eligibility_audit")
 ]
 
 
