@@ -9,8 +9,12 @@ folder (see :mod:`freightdesk.sources.versions`):
   keyed by ``as_of``; a rerun for the same ``as_of`` replaces it.  The input
   rep table is never written.
 * ``run_assignment`` - one assignment run keyed by a run id: assignments,
-  reassigned documents, notices, stamps and rejects commit together; a rerun
+  reassigned documents, outbox, stamps and rejects commit together; a rerun
   of a committed run id adds nothing.
+* ``run_dispatch_cycle`` - metrics, office flags and assignment in one run on
+  shared state, with the same commit rules.
+* ``run_office_reset`` and ``run_toggles`` - a new version of the stored rep
+  table in which only office flags differ; ``run_assignment`` reads the newest.
 * ``run_rep_snapshot_upsert`` - the merged rep table as a new version.
 * ``run_metrics_backfill`` - one committed partition per ``as_of_date``;
   rerunning a day replaces only that day.
@@ -27,15 +31,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightdesk.operators import assignment as assign_ops
+from freightdesk.operators import roster, toggles
 from freightdesk.plans.assignment import AssignmentRun, outbox_of
 from freightdesk.plans.common import Tables, scoring_for
+from freightdesk.plans.dispatch import CURRENT_REP_COLUMNS, DispatchCycle
 from freightdesk.plans.metrics import digest_message, metrics_backfill
 from freightdesk.plans.quality import quarantine
 from freightdesk.plans.reports import rep_snapshot_upsert
+from freightdesk.schemas import ASSIGNMENT_LOG, OUTBOX, REPS
 from freightdesk.session import reliable_checkpoint
 from freightdesk.settings import DEFAULT, JobSettings
 from freightdesk.sources import versions
 from freightdesk.sources.reps import rep_rejects
+from freightdesk.sources.tables import read_table
 
 
 def run_number(as_of: dt.datetime) -> int:
@@ -75,16 +83,51 @@ def latest_rep_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
     return versions.read_run_output(spark, versions.version_path(base, v), "reps")
 
 
+def stored_reps(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+    """The newest stored rep table: the last version written by the office-flag jobs, else the landed one."""
+    base = os.path.join(output_dir, "stored_reps")
+    newest = versions.latest_version(spark, base)
+    return read_table(spark, tables_dir, "reps") if newest is None else versions.read_version(spark, base, newest, REPS)
+
+
+def _store_flags(stored: DataFrame, flags: DataFrame, output_dir: str) -> int:
+    """Write the next version of the rep table, with ``in_office`` from ``flags`` (user_id, in_office)."""
+    base = os.path.join(output_dir, "stored_reps")
+    version = (versions.latest_version(stored.sparkSession, base) or 0) + 1
+    table = flags.select("user_id", "in_office").join(stored.drop("in_office"), "user_id", "left")
+    versions.write_version(table.select(*stored.columns), base, version)
+    return version
+
+
+def run_office_reset(spark: SparkSession, tables_dir: str, output_dir: str, settings: JobSettings = DEFAULT) -> int:
+    """Store the office flags of the weekday of ``as_of``; returns the version of the rep table."""
+    stored = stored_reps(spark, tables_dir, output_dir)
+    return _store_flags(stored, roster.daily_office_reset(stored, settings.weekday), output_dir)
+
+
+def run_toggles(spark: SparkSession, tables_dir: str, output_dir: str, since: dt.datetime | None = None) -> int:
+    """Store the posted office-flag commands, those after ``since`` if given; returns the version of the rep table.
+
+    Pass the time of the last office reset as ``since``, or older commands undo it.
+    """
+    stored = stored_reps(spark, tables_dir, output_dir)
+    posted = read_table(spark, tables_dir, "toggles")
+    if since is not None:
+        posted = posted.where(F.col("ts") > F.lit(since))
+    return _store_flags(stored, toggles.apply_toggles(stored, posted), output_dir)
+
+
 class TablesAfterRuns(Tables):
-    """The landed tables as earlier assignment runs under ``runs_dir`` leave them.
+    """The landed tables as earlier runs under ``output_dir`` leave them.
 
-    Loads handed out are no longer in the pool, and each rep was last used when
-    last stamped.
+    Loads handed out are no longer in the pool, each rep was last used when
+    last stamped, and office flags are those last stored.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, runs_dir: str) -> None:
+    def __init__(self, spark: SparkSession, tables_dir: str, output_dir: str) -> None:
         super().__init__(spark, tables_dir)
-        self.runs_dir = runs_dir
+        self.output_dir = output_dir
+        self.runs_dir = os.path.join(output_dir, "assignment_runs")
 
     @cached_property
     def handed_out(self) -> DataFrame:
@@ -100,7 +143,7 @@ class TablesAfterRuns(Tables):
     def reps(self) -> DataFrame:
         stamps = versions.read_all_run_outputs(self.spark, self.runs_dir, "stamps", "user_id string, last_used timestamp")
         newest = stamps.groupBy("user_id").agg(F.max("last_used").alias("_stamp"))
-        landed = self._read("reps")
+        landed = stored_reps(self.spark, self.tables_dir, self.output_dir)
         stamp = F.date_format("_stamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         return landed.join(newest, "user_id", "left").withColumn("last_used", F.coalesce(stamp, "last_used")).select(landed.columns)
 
@@ -113,11 +156,10 @@ def run_assignment(spark: SparkSession, tables_dir: str, output_dir: str, run_id
     A run goes on from the runs committed before it: it offers what they left
     in the pool, to the reps whose turn comes next.
     """
-    runs_dir = os.path.join(output_dir, "assignment_runs")
-    run_dir = versions.version_path(runs_dir, run_id)
+    tables = TablesAfterRuns(spark, tables_dir, output_dir)
+    run_dir = versions.version_path(tables.runs_dir, run_id)
     if versions.committed(spark, run_dir):
         return run_dir
-    tables = TablesAfterRuns(spark, tables_dir, runs_dir)
     run = AssignmentRun(tables, settings)
     # Stamps count on from those of earlier runs, which may have had the same as_of.
     turn = F.col("load_rank") + F.lit(tables.handed_out.count())
@@ -125,13 +167,59 @@ def run_assignment(spark: SparkSession, tables_dir: str, output_dir: str, run_id
     versions.publish_run(spark, run_dir, {
         "assignments": assigned,
         "movement_updates": run.documents(assigned),
-        "notices": run.notices(assigned),
+        "outbox": run.notices(assigned).select(*OUTBOX.fieldNames()),
         "stamps": assign_ops.last_used_stamps(assigned.withColumn("load_rank", turn), settings.as_of),
         "rejects": rep_rejects(run.tables.reps),
     })
     return run_dir
 
 
+class TablesAfterCycles(Tables):
+    """The landed tables, with the assignments of earlier dispatch cycles added to the log."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, runs_dir: str) -> None:
+        super().__init__(spark, tables_dir)
+        self.runs_dir = runs_dir
+
+    @cached_property
+    def assignment_log(self) -> DataFrame:
+        earlier = versions.read_all_run_outputs(self.spark, self.runs_dir, "assignment_log", ASSIGNMENT_LOG)
+        return self._read("assignment_log").unionByName(earlier)
+
+
+def run_dispatch_cycle(spark: SparkSession, tables_dir: str, output_dir: str, run_id: int,
+                       settings: JobSettings = DEFAULT) -> str:
+    """Rescore the reps, apply office changes, offer the waiting loads, and publish all of it in one commit.
+
+    The next cycle finds this one's assignments in the log: it offers what is
+    left, and whoever was served now comes last.
+    """
+    runs_dir = os.path.join(output_dir, "dispatch_runs")
+    run_dir = versions.version_path(runs_dir, run_id)
+    if versions.committed(spark, run_dir):
+        return run_dir
+    tables = TablesAfterCycles(spark, tables_dir, runs_dir)
+    cycle = DispatchCycle(tables, settings)
+    cycle.merged_reps = reliable_checkpoint(cycle.merged_reps)
+    assigned = reliable_checkpoint(cycle.once)
+    # New entries follow the whole log, also when several cycles share an as_of.
+    last_id, last_at = tables.assignment_log.agg(
+        F.coalesce(F.max("assignment_id"), F.lit(0)), F.unix_micros(F.greatest(F.max("assigned_at"), F.lit(settings.as_of)))
+    ).first()
+    entries = assigned.where("user_id is not null").select(
+        (F.col("load_rank") + last_id).alias("assignment_id"), F.col("id").alias("load_id"), "user_id",
+        F.timestamp_micros(F.col("load_rank") + last_at).alias("assigned_at"),
+    )
+    versions.publish_run(spark, run_dir, {
+        "reps": cycle.merged_reps.select(*CURRENT_REP_COLUMNS),
+        "assignment_log": entries,
+        "movement_updates": cycle.documents(assigned),
+        "outbox": outbox_of(digest_message(cycle.merged_reps, settings), cycle.notices(assigned)),
+        "rejects": quarantine(tables, settings),
+    })
+    return run_dir
+
+
 def run_rep_snapshot_upsert(spark: SparkSession, tables_dir: str, output_dir: str,
                             settings: JobSettings = DEFAULT) -> str:
     """Publish the merged rep table as a new version keyed by ``as_of``."""

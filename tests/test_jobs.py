@@ -8,7 +8,7 @@ from freightdesk.plans import assignment, jobs, metrics
 from freightdesk.settings import JobSettings
 from freightdesk.sources import versions
 from tests.compare import diff, spark_rows, tables_dir
-from tests.tables import movement, rep, write_tables
+from tests.tables import local_text, movement, rep, stop, write_tables
 
 
 def test_metrics_run_publishes_snapshot_digest_and_rejects(spark):
@@ -35,7 +35,7 @@ def test_assignment_run_commits_once(spark):
     assert again == run_dir
     assert len([n for n in os.listdir(run_dir) if n.startswith("_COMMITTED_")]) == 1
     assigned = versions.read_run_output(spark, run_dir, "assignments").where("user_id is not null")
-    notices = versions.read_run_output(spark, run_dir, "notices")
+    notices = versions.read_run_output(spark, run_dir, "outbox")
     updates = versions.read_run_output(spark, run_dir, "movement_updates")
     stamps = versions.read_run_output(spark, run_dir, "stamps")
     n = assigned.count()
@@ -44,9 +44,9 @@ def test_assignment_run_commits_once(spark):
                     spark_rows(assignment.assign_loads(spark, folder).where("user_id is not null"), ["id", "user_id"]))
 
 
-def test_backfill_rerun_replaces_only_its_days(spark):
+def test_backfill_rerun_replaces_only_its_days(spark, tmp_path):
     folder = tables_dir("sf0.001")
-    out = tempfile.mkdtemp(prefix="freightdesk-out-")
+    out = os.path.relpath(tmp_path)
     days = [dt.date(2024, 1, 29), dt.date(2024, 1, 30), dt.date(2024, 1, 31)]
     jobs.run_metrics_backfill(spark, folder, out, days[0], days[-1])
     base = os.path.join(out, "backfill")
@@ -104,3 +104,55 @@ def test_the_next_run_offers_what_is_left_to_whose_turn_it_is(spark, tmp_path):
     assert first and second and not {i for i, _ in first} & {i for i, _ in second}
     drained = {r["id"]: r["user_id"] for r in assignment.assign_loads_drain(spark, folder).collect()}
     assert all(drained[i] == user for i, user in first + second)
+
+
+def test_dispatch_cycles_build_on_each_other(spark, tmp_path):
+    noon = dt.datetime(2024, 1, 31, 12, tzinfo=dt.timezone.utc)
+    arrival = local_text(dt.datetime(2024, 1, 30, 12))
+    on_time = [movement(f"D{n}", f"r{n}", stops=[stop(1, arrival, arrival, arrival)]) for n in (1, 2, 3)]
+    folder = write_tables(
+        spark,
+        # The stored flag says nobody qualifies; r3 leaves the office after the reset.
+        reps=[rep(f"r{n}", qualified="false", in_office="no", email=f"r{n}@example.com") for n in (1, 2, 3)],
+        movements=on_time + [movement(f"P{n}", "pool", status="A") for n in range(1, 6)],
+        callins=[(f"D{n}", 1, 40.0, -90.0) for n in (1, 2, 3)],
+        toggles=[(1, noon + dt.timedelta(minutes=5), "r3", "no")],
+        assignment_log=[(7, "P1", "r1", noon - dt.timedelta(hours=1))],
+    )
+    runs = [jobs.run_dispatch_cycle(spark, folder, str(tmp_path), run_id=n) for n in (1, 2, 2)]
+
+    def output(run, name):
+        return versions.read_run_output(spark, run, name)
+
+    logged = [[(r["assignment_id"], r["load_id"], r["user_id"]) for r in output(run, "assignment_log").orderBy("assignment_id").collect()]
+              for run in runs[:2]]
+    assert logged == [[(8, "P2", "r2"), (9, "P3", "r1")], [(10, "P4", "r2"), (11, "P5", "r1")]]
+    documents = {(r["id"], r["dispatcher_user_id"]) for r in output(runs[0], "movement_updates").collect()}
+    assert documents == {("P2", "r2"), ("P3", "r1")}
+    assert sorted(r["kind"] for r in output(runs[0], "outbox").collect()) == ["assignment", "assignment", "digest"]
+    flags = {r["user_id"]: (r["qualified"], r["in_office"]) for r in output(runs[1], "reps").collect()}
+    assert flags == {"r1": (True, "yes"), "r2": (True, "yes"), "r3": (True, "no")}
+
+
+def test_office_jobs_change_only_the_flag_and_reach_the_next_assignment(spark, tmp_path):
+    noon = dt.datetime(2024, 1, 31, 12, tzinfo=dt.timezone.utc)
+    folder, out = write_tables(
+        spark,
+        reps=[rep("r1", in_office="no"), rep("r2", days=("Monday",)), rep("r3", in_office=None, last_used="2024-01-30T10:00:00")],
+        movements=[movement("P1", "pool", status="A"), movement("P2", "pool", status="A")],
+        toggles=[(1, noon - dt.timedelta(hours=1), "r3", "no"), (2, noon + dt.timedelta(hours=1), "r1", "no"),
+                 (3, noon + dt.timedelta(hours=1), "new", "yes")],
+    ), str(tmp_path)
+    landed = spark_rows(jobs.stored_reps(spark, folder, out).drop("in_office"))
+
+    def flags():
+        return {r["user_id"]: r["in_office"] for r in jobs.stored_reps(spark, folder, out).collect()}
+
+    jobs.run_office_reset(spark, folder, out)
+    assert flags() == {"r1": "yes", "r2": "no", "r3": "yes"}
+    assert spark_rows(jobs.stored_reps(spark, folder, out).drop("in_office")) == landed
+    jobs.run_toggles(spark, folder, out, since=noon)
+    assert flags() == {"r1": "no", "r2": "no", "r3": "yes", "new": "yes"}
+    run = jobs.run_assignment(spark, folder, out, run_id=1)
+    assigned = {r["id"]: r["user_id"] for r in versions.read_run_output(spark, run, "assignments").collect()}
+    assert assigned == {"P1": "r3", "P2": None}
