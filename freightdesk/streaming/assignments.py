@@ -7,15 +7,18 @@ loads assigned so far, and deals them to the eligible reps in rotation.
 Which loads are new comes from a streaming deduplication on the load id,
 whose state remembers every load seen, so a batch does not rescan the
 assignment history.  The batch's
-assignments, reassigned documents, notices, stamps and rejects are committed
+assignments, reassigned documents, outbox, stamps and rejects are committed
 together as one run keyed by the batch id, so a restart that replays the
-batch finds it committed and adds nothing.
+batch finds it committed and adds nothing.  Each run also holds what the next
+one needs to go on (the last rank, waiting loads, every rep's latest stamp), so
+a batch opens one earlier run, however long the stream has been running.
 
 With a fixed roster the rotation is the drained deal: load ``i`` goes to rep
 ``((i - 1) mod u) + 1``.  With a live roster the eligible reps are
 recomputed every batch from the stored reps with the office-flag commands
 posted up to the batch's last poll, ordered least recently used first by the
-stamps of earlier batches.
+stamps of earlier batches.  Given the output folder of the daily metrics job, its
+newest snapshot decides who qualifies.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from freightdesk.operators.ranking import with_global_row_number
 from freightdesk.operators.roster import lru_order
 from freightdesk.operators.toggles import distinct_commands, winning_toggles
 from freightdesk.plans.assignment import notices_for
+from freightdesk.plans.jobs import latest_rep_snapshot
 from freightdesk.schemas import OUTBOX
 from freightdesk.settings import DEFAULT, JobSettings
 from freightdesk.sources import pool_polls as polls
@@ -47,9 +51,6 @@ ASSIGNED = T.StructType(
     ]
 )
 STAMPS = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("last_used", T.TimestampType())])
-NOTICES = T.StructType(OUTBOX.fields[:2] + [T.StructField("load_id", T.StringType()),
-                                             T.StructField("user_id", T.StringType())] + OUTBOX.fields[2:])
-
 
 _BRANCH, _NEW_ID = "_branch", "_new_id"
 _RAW, _NEW = "raw", "new"
@@ -118,7 +119,7 @@ def _live_roster(reps_raw: DataFrame, toggles: DataFrame, until_col,
 def start_assignment_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                             settings: JobSettings = DEFAULT, live_roster: bool = False,
                             continuous: bool = False, interval: str = "5 minutes",
-                            max_files_per_trigger: int | None = None):
+                            max_files_per_trigger: int | None = None, metrics_dir: str | None = None):
     folders = folders_for(spark, "assignments_live" if live_roster else "assignments", state_dir)
     runs = folders.output("runs")
     fixed = None if live_roster else assign_ops.ranked_reps(read_table(spark, tables_dir, "reps"))
@@ -128,12 +129,20 @@ def start_assignment_stream(spark: SparkSession, tables_dir: str, state_dir: str
             return
         # Opened anew in every batch, so that files landed since the start count.
         reps_raw, raw_movements, toggles = (read_table(spark, tables_dir, t) for t in ("reps", "movements", "toggles"))
+        if metrics_dir is not None:
+            scored = latest_rep_snapshot(spark, metrics_dir).select("user_id", F.col("qualified").cast("string").alias("qualified"))
+            reps_raw = reps_raw.drop("qualified").join(scored, "user_id", "left")
+
+        def carried(name: str, schema) -> DataFrame:
+            """What the run before left for this one."""
+            if batch_id == 0:
+                return spark.createDataFrame([], schema)
+            return versions.read_run_output(spark, versions.version_path(runs, batch_id - 1), name, schema)
+
         tagged = tagged.persist()
         batch = tagged.where(F.col(_BRANCH) == _RAW).drop(_BRANCH, _NEW_ID)
         new_ids = tagged.where(F.col(_BRANCH) == _NEW).select(F.col(_NEW_ID))
-        earlier = versions.read_all_run_outputs(spark, runs, "assignments", ASSIGNED, below=batch_id)
-        so_far = latest_assignments(earlier)
-        offset = so_far.agg(F.coalesce(F.max("load_rank"), F.lit(0))).first()[0]
+        offset = carried("last_rank", "load_rank bigint").agg(F.coalesce(F.max("load_rank"), F.lit(0))).first()[0]
         first = first_appearances(batch, settings.pool_id)
         fresh = first.join(new_ids, first["id"].eqNullSafe(new_ids[_NEW_ID]), "left_semi")
         numbered, _ = with_global_row_number(
@@ -142,11 +151,9 @@ def start_assignment_stream(spark: SparkSession, tables_dir: str, state_dir: str
         loads = numbered.withColumn("load_rank", F.col("local_rank") + F.lit(offset)).drop("position")
         if fixed is None:
             until = batch.agg(F.max("polled_at").alias("until"))
-            stamps = versions.read_all_run_outputs(spark, runs, "stamps", STAMPS, below=batch_id)
-            latest_stamps = stamps.groupBy("user_id").agg(F.max("last_used").alias("last_used"))
-            reps, u = _live_roster(reps_raw, toggles, until, latest_stamps)
+            reps, u = _live_roster(reps_raw, toggles, until, carried("stamps", STAMPS))
             # Loads that found nobody eligible wait at the head of the queue.
-            waiting = so_far.where(F.col("user_id").isNull()).select("id", "load_rank", "poll_id").crossJoin(
+            waiting = carried("assignments", ASSIGNED).where("user_id is null").select("id", "load_rank", "poll_id").crossJoin(
                 F.broadcast(until.select(F.col("until").alias("polled_at")))
             )
             queue = waiting.unionByName(loads.select("id", "load_rank", "poll_id", "polled_at"))
@@ -172,12 +179,15 @@ def start_assignment_stream(spark: SparkSession, tables_dir: str, state_dir: str
             .crossJoin(F.broadcast(batch_time))
             .select("user_id", F.timestamp_add("MICROSECOND", F.col("m"), F.col("base")).alias("last_used"))
         )
+        stamps = carried("stamps", STAMPS).unionByName(stamped).groupBy("user_id").agg(F.max("last_used").alias("last_used"))
+        last_rank = assigned.agg(F.greatest(F.max("load_rank"), F.lit(offset)).alias("load_rank"))
         versions.publish_run(spark, versions.version_path(runs, batch_id), {
             "assignments": assigned.select(*ASSIGNED.fieldNames()),
             "lookup": lookup,
             "movement_updates": assign_ops.reassigned_documents(movements, clean),
-            "notices": notices_for(clean, reps_raw),
-            "stamps": stamped,
+            "outbox": notices_for(clean, reps_raw).select(*OUTBOX.fieldNames()),
+            "stamps": stamps,
+            "last_rank": last_rank,
             "rejects": polls.poll_rejects(batch),
         })
         assigned.unpersist()

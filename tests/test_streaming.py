@@ -1,5 +1,6 @@
 """Streams equal their batch definitions in any split into micro-batches, across restarts."""
 
+import datetime as dt
 import tempfile
 
 from freightdesk.plans import metrics, quality, roster
@@ -168,3 +169,15 @@ def test_a_load_waits_until_somebody_is_eligible(spark, tmp_path):
         )
         found = assignments.stream_assignments_live_roster(spark, folder, state).collect()
         assert {(r["id"], r["load_rank"], r["user_id"]) for r in found} == ({("1", 1, None)} if n == 1 else {("1", 1, "u1"), ("2", 2, "u1")})
+
+
+def test_the_newest_metrics_snapshot_decides_who_qualifies(spark, tmp_path):
+    out = str(tmp_path / "metrics")
+    folder = write_tables(spark, reps=[rep("u1", qualified="true"), rep("u2", qualified="false")], pool_polls=[
+        (1, dt.datetime(2024, 1, 30, 10), '{"id":"1","dispatcher_user_id":"pool","status":"A"}'),
+    ])
+    scored = spark.sql("SELECT * FROM VALUES ('u1', false), ('u2', true) AS t(user_id, qualified)")
+    versions.publish_run(spark, versions.version_path(f"{out}/metrics_runs", 1), {"reps": scored})
+    query, folders = assignments.start_assignment_stream(spark, folder, live_roster=True, metrics_dir=out)
+    run_to_completion(query)
+    assert [(r["id"], r["user_id"]) for r in assignments.assignments_so_far(spark, folders).collect()] == [("1", "u2")]
