@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,7 +147,11 @@ def backlog_windows(poll_rows: DataFrame, watermark: str | None) -> DataFrame:
 def start_backlog_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                          watermark: str = "1 hour", continuous: bool = False, interval: str = "1 minute",
                          max_files_per_trigger: int | None = None):
-    """Emit each hourly window once, when the watermark passes its end."""
+    """Emit each hourly window once, when the watermark passes its end.
+
+    Polls that land more than ``watermark`` behind the newest may miss their
+    window; ``backlog_table`` counts them.
+    """
     folders = folders_for(spark, "pool_backlog", state_dir)
     out = folders.output("windows")
     raw = stream_table(spark, tables_dir, "pool_polls", max_files_per_trigger)
@@ -167,19 +169,27 @@ def start_backlog_stream(spark: SparkSession, tables_dir: str, state_dir: str |
     return query, folders
 
 
-def stream_pool_backlog(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Hourly backlog windows once all landed polls are processed.
+def backlog_table(spark: SparkSession, tables_dir: str, folders) -> DataFrame:
+    """The backlog of every hour that holds a landed poll.
 
-    The stream emits every window the watermark has closed.  A bounded input
-    never advances the watermark past its last windows, so at the end of the
-    input those still-open windows (at most the watermark delay's worth of
-    polls) are closed by aggregating that tail directly.
+    The stream leaves out hours the watermark has not passed yet, and polls that
+    landed after their hour was closed.  Both show as hours with more landed
+    polls than the stream counted; only those are aggregated again.
     """
+    closed = versions.read_all_versions(spark, folders.output("windows"), BACKLOG)
+    landed = read_table(spark, tables_dir, "pool_polls").withColumn("window_start", F.date_trunc("hour", "polled_at"))
+    short = (
+        landed.groupBy("window_start").agg(F.count(F.lit(1)).alias("landed"))
+        .join(closed.select("window_start", "polls"), "window_start", "left")
+        .where("polls is null or polls < landed")
+        .select("window_start")
+    )
+    again = backlog_windows(landed.join(short, "window_start", "left_semi").drop("window_start"), None)
+    return closed.join(short, "window_start", "left_anti").select(*BACKLOG.fieldNames()).unionByName(again)
+
+
+def stream_pool_backlog(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Hourly backlog windows once all landed polls are processed."""
     query, folders = start_backlog_stream(spark, tables_dir, state_dir)
     run_to_completion(query)
-    closed = versions.read_all_versions(spark, folders.output("windows"), BACKLOG)
-    last_end = closed.agg(F.coalesce(F.max("window_end"), F.lit(dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc))).alias("last_end"))
-    tail = read_table(spark, tables_dir, "pool_polls").join(
-        F.broadcast(last_end), F.col("polled_at") >= F.col("last_end"), "inner"
-    ).drop("last_end")
-    return closed.unionByName(backlog_windows(tail, None))
+    return backlog_table(spark, tables_dir, folders)

@@ -181,3 +181,14 @@ def test_the_newest_metrics_snapshot_decides_who_qualifies(spark, tmp_path):
     query, folders = assignments.start_assignment_stream(spark, folder, live_roster=True, metrics_dir=out)
     run_to_completion(query)
     assert [(r["id"], r["user_id"]) for r in assignments.assignments_so_far(spark, folders).collect()] == [("1", "u2")]
+
+
+def test_a_poll_that_lands_after_its_hour_closed_is_counted(spark, tmp_path):
+    folder, state = write_tables(spark), str(tmp_path / "state")
+    found = []
+    for n, (hour, minute) in enumerate([(10, 5), (15, 0), (16, 0), (10, 30)], 1):
+        spark.sql(f"SELECT {n}L AS poll_id, timestamp'2024-01-30 {hour}:{minute:02d}:00' AS polled_at, '{{\"id\":\"{n}\"}}' AS body").coalesce(1).write.parquet(
+            f"{folder}/pool_polls.parquet", mode="append"
+        )
+        found = pool.stream_pool_backlog(spark, folder, state).selectExpr("hour(window_start)", "polls", "distinct_loads").collect()
+    assert {tuple(r) for r in found} == {(10, 2, 2), (15, 1, 1), (16, 1, 1)}
