@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 DIGEST = "digest"
 ASSIGNMENT = "assignment"
+OVERDUE = "overdue"
 
 
 def message_id(*parts: Column) -> Column:

@@ -27,3 +27,10 @@ open_loads AS (SELECT id, row_number() OVER (ORDER BY id) AS load_rank FROM (
 queue AS (SELECT user_id, row_number() OVER (ORDER BY last_used NULLS FIRST, user_id) AS load_rank
           FROM current WHERE qualified AND in_office = 'yes' AND NOT bad_stamp)
 SELECT id, load_rank, user_id FROM open_loads LEFT JOIN queue USING (load_rank)"""
+
+PUBLISHED_SCORECARD_SQL = f"""
+WITH {CURRENT_REPS_CTES},
+card AS (SELECT user_id, in_office, last_used, load_counter, track_counter, ontime_counter, qualified,
+                100 * track_counter // nullif(load_counter, 0) AS tracking, 100 * ontime_counter // nullif(load_counter, 0) AS ontime
+         FROM current)
+SELECT *, coalesce(tracking >= 80 AND ontime >= 90, false) AS "check" FROM card"""

@@ -88,7 +88,8 @@ def with_latest_command(assignments: DataFrame, toggles: DataFrame, settings: Jo
         *span, "hour", F.max("last").over(earlier_hours).alias("before")
     )
     so_far = Window.partitionBy(*span, "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    known = events.withColumn("within", F.max("posted").over(so_far)).join(before, [*span, "hour"])
+    # An entry without a rep matches no span and stays, without a command.
+    known = events.withColumn("within", F.max("posted").over(so_far)).join(before, [*span, "hour"], "left")
     return known.where("assignment_id is not null").select(
         *assignments.columns, F.coalesce("within", "before").alias("command")
     )
@@ -112,3 +113,36 @@ def assignment_eligibility_audit(spark: SparkSession, tables_dir: str, settings:
         "assignment_id", "load_id", "user_id", "assigned_at", "run_at", qualified.alias("qualified"), in_office.alias("in_office"),
         F.coalesce(qualified & (in_office == "yes"), F.lit(False)).alias("eligible"),
     )
+
+
+def assignment_outcomes(spark: SparkSession, tables_dir: str, settings: JobSettings = DEFAULT) -> DataFrame:
+    """Per rep, what became of the loads handed to them; a load belongs to the rep who got it last.
+
+    Only documents and positions of logged loads are shuffled.
+    """
+    tables = Tables(spark, tables_dir)
+    latest = F.max(F.struct("assigned_at", "assignment_id", "user_id"))
+    logged = tables.assignment_log.groupBy(F.col("load_id").alias("id")).agg(latest.alias("latest")).select(
+        "id", "latest.user_id", "latest.assigned_at"
+    )
+    documents = tables.movements.join(logged.select("id"), "id", "left_semi")
+    facts = delivery.delivery_facts(documents, settings).select("id", "arrival", "on_time", "reason", F.lit(True).alias("arrived"))
+    stored = documents.select("id", "status", F.lit(True).alias("found")).distinct()
+    judged = positions.attach_positions(
+        logged.join(stored, "id", "left").join(facts, "id", "left"), tables.callins.join(logged.select(F.col("id").alias("movement_id")), "movement_id", "left_semi")
+    )
+    outcome = (
+        F.when(F.col("found").isNull(), "missing")
+        .when(F.col("status") == "V", "void")
+        .when(F.col("reason").isNotNull(), "unscorable")
+        .when(F.col("arrived") & (F.col("arrival") < F.col("assigned_at")), "already_delivered")
+        .when(F.col("arrived"), "delivered")
+        .otherwise("open")
+    )
+    delivered = F.col("outcome") == "delivered"
+    return judged.withColumn("outcome", outcome).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("loads"),
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("missing", "void", "unscorable", "already_delivered", "delivered", "open")],
+        F.count_if(delivered & F.col("on_time")).alias("on_time"),
+        F.count_if(delivered & F.col("tracked")).alias("tracked"),
+    )

@@ -38,3 +38,18 @@ judged AS (
   FROM handed h LEFT JOIN bar b USING (user_id, run_at) LEFT JOIN command c USING (assignment_id)
   LEFT JOIN reps r ON r.user_id = h.user_id)
 SELECT *, coalesce(qualified AND in_office = 'yes', false) AS eligible FROM judged"""
+
+ASSIGNMENT_OUTCOMES_SQL = f"""
+WITH {FACTS_CTES}, {LAST_POSITION_CTES},
+handed AS (SELECT load_id, max(assigned_at) AS assigned_at, last(user_id ORDER BY assigned_at, assignment_id) AS user_id
+           FROM assignment_log GROUP BY load_id),
+judged AS (
+  SELECT h.user_id, f.on_time, coalesce(l.tracked, false) AS tracked,
+         CASE WHEN d.id IS NULL THEN 'missing' WHEN d.status = 'V' THEN 'void' WHEN f.reason IS NOT NULL THEN 'unscorable'
+              WHEN f.arrival < h.assigned_at THEN 'already' WHEN f.arrival >= h.assigned_at THEN 'delivered' ELSE 'open' END AS o
+  FROM handed h LEFT JOIN dm d ON d.id = load_id LEFT JOIN facts f ON f.id = load_id LEFT JOIN lpt l ON l.movement_id = load_id)
+SELECT user_id, count(*) AS loads, count(*) FILTER (WHERE o = 'missing') AS missing, count(*) FILTER (WHERE o = 'void') AS void,
+       count(*) FILTER (WHERE o = 'unscorable') AS unscorable, count(*) FILTER (WHERE o = 'already') AS already_delivered,
+       count(*) FILTER (WHERE o = 'delivered') AS delivered, count(*) FILTER (WHERE o = 'open') AS open,
+       count(*) FILTER (WHERE o = 'delivered' AND on_time) AS on_time, count(*) FILTER (WHERE o = 'delivered' AND tracked) AS tracked
+FROM judged GROUP BY user_id"""

@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightdesk.operators.columns import computed_once
+
 LOAD_FIELDS = ("id", "dispatcher_user_id", "status", "order_ref")
 
 
-def parsed_body(body: Column) -> Column:
+def _payload(body: Column) -> Column:
     """The body as a variant, or NULL if it is not exactly one JSON value.
 
     The parser stops after the first value and ignores what follows.  A body
@@ -25,42 +27,35 @@ def parsed_body(body: Column) -> Column:
     """
     in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}")))
-    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(body))
+    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.b", "variant"))
 
 
-def body_kind(body: Column) -> Column:
-    """'none' (SQL or JSON null), 'object', 'array' or 'bad' for a raw body."""
-    v = parsed_body(body)
-    shape = F.schema_of_variant(v)
-    objects_only = F.forall(
-        F.try_variant_get(v, "$", "array<variant>"),
-        lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)),
-    )
-    return (
-        F.when(body.isNull(), F.lit("none"))
-        .when(v.isNull(), F.lit("bad"))
-        .when(F.is_variant_null(v), F.lit("none"))
+def with_parsed_body(polls: DataFrame) -> DataFrame:
+    """Polls with ``body_kind`` and ``loads``, the listed load objects; each body is parsed once.
+
+    The kind is 'none' (SQL or JSON null), 'object', 'array' or 'bad'.
+    """
+    parsed = computed_once(polls, polls.columns, {"_payload": _payload(F.col("body"))})
+    items = computed_once(parsed, parsed.columns, {
+        "_shape": F.schema_of_variant("_payload"), "_items": F.try_variant_get("_payload", "$", "array<variant>"),
+    })
+    shape, payload = F.col("_shape"), F.col("_payload")
+    objects_only = F.forall("_items", lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
+    kind = (
+        F.when(F.col("body").isNull(), F.lit("none"))
+        .when(payload.isNull(), F.lit("bad"))
+        .when(F.is_variant_null(payload), F.lit("none"))
         .when(shape.startswith("OBJECT"), F.lit("object"))
         .when(shape.startswith("ARRAY") & objects_only, F.lit("array"))
         .otherwise(F.lit("bad"))
     )
-
-
-def _listed_loads(body: Column, kind: Column) -> Column:
-    v = parsed_body(body)
-    return (
-        F.when(kind == "object", F.array(v))
-        .when(kind == "array", F.try_variant_get(v, "$", "array<variant>"))
+    known = computed_once(items, [*polls.columns, "_payload", "_items"], {"body_kind": kind})
+    loads = (
+        F.when(F.col("body_kind") == "object", F.array("_payload"))
+        .when(F.col("body_kind") == "array", F.col("_items"))
         .otherwise(F.array().cast("array<variant>"))
     )
-
-
-def with_body_kind(polls: DataFrame) -> DataFrame:
-    """Polls with their body classified and the listed-load count."""
-    kind = body_kind(F.col("body"))
-    return polls.withColumn("body_kind", kind).withColumn(
-        "listed", F.size(_listed_loads(F.col("body"), F.col("body_kind")))
-    )
+    return known.select(*polls.columns, "body_kind", loads.alias("loads"))
 
 
 def normalize_pool_polls(polls: DataFrame) -> DataFrame:
@@ -69,15 +64,10 @@ def normalize_pool_polls(polls: DataFrame) -> DataFrame:
     Fields missing from an object, or JSON null, come out as NULL; other
     values are rendered as text.  Unknown fields are ignored.
     """
-    classified = polls.select(
-        "poll_id", "polled_at", "body", body_kind(F.col("body")).alias("body_kind")
-    ).where(F.col("body_kind").isin("object", "array"))
-    exploded = classified.select(
-        "poll_id",
-        "polled_at",
-        F.posexplode(_listed_loads(F.col("body"), F.col("body_kind"))).alias("pos", "load"),
+    listed = with_parsed_body(polls.select("poll_id", "polled_at", "body")).select(
+        "poll_id", "polled_at", F.posexplode("loads").alias("pos", "load")
     )
-    return exploded.select(
+    return listed.select(
         "poll_id",
         "polled_at",
         (F.col("pos") + 1).cast("int").alias("position"),
@@ -87,7 +77,7 @@ def normalize_pool_polls(polls: DataFrame) -> DataFrame:
 
 def poll_rejects(polls: DataFrame) -> DataFrame:
     """Polls whose body is malformed JSON or JSON of an unexpected shape."""
-    return polls.where(body_kind(F.col("body")) == "bad").select(
+    return with_parsed_body(polls.select("poll_id", "body")).where("body_kind = 'bad'").select(
         F.lit("pool_polls").alias("source"),
         F.col("poll_id").cast("string").alias("record_key"),
         F.lit("bad_payload").alias("reason"),

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,23 +93,25 @@ def version_path(base: str, version: int) -> str:
     return f"{base}/v={version:020d}"
 
 
-def versions(spark: SparkSession, base: str) -> list[int]:
-    """Committed version numbers under ``base``, ascending."""
+def _newest_first(spark: SparkSession, base: str) -> Iterator[int]:
+    """Committed version numbers under ``base``, descending; a version's folder is opened only when its turn comes."""
     fs, p = _fs(spark, base)
     if not fs.exists(p):
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        m = _VERSION.match(status.getPath().getName())
-        if m and status.isDirectory() and _markers(spark, status.getPath().toString()):
-            found.append(int(m.group(1)))
-    return sorted(found)
+        return
+    found = [(m, s) for s in fs.listStatus(p) if s.isDirectory() and (m := _VERSION.match(s.getPath().getName()))]
+    for match, status in sorted(found, key=lambda f: int(f[0].group(1)), reverse=True):
+        if _markers(spark, status.getPath().toString()):
+            yield int(match.group(1))
+
+
+def versions(spark: SparkSession, base: str) -> list[int]:
+    """Committed version numbers under ``base``, ascending."""
+    return list(_newest_first(spark, base))[::-1]
 
 
 def latest_version(spark: SparkSession, base: str, below: int | None = None) -> int | None:
     """Highest committed version, optionally strictly below ``below``."""
-    vs = [v for v in versions(spark, base) if below is None or v < below]
-    return vs[-1] if vs else None
+    return next((v for v in _newest_first(spark, base) if below is None or v < below), None)
 
 
 def write_version(df: DataFrame, base: str, version: int, replace: bool = False) -> bool:

@@ -13,6 +13,10 @@ batch finds it committed and adds nothing.  Each run also holds what the next
 one needs to go on (the last rank, waiting loads, every rep's latest stamp), so
 a batch opens one earlier run, however long the stream has been running.
 
+A poll may list a load before its document lands.  Such a load keeps its rank
+and rep and is looked up again in every batch; its update and notice are written
+by the batch that finds the document.
+
 With a fixed roster the rotation is the drained deal: load ``i`` goes to rep
 ``((i - 1) mod u) + 1``.  With a live roster the eligible reps are
 recomputed every batch from the stored reps with the office-flag commands
@@ -33,7 +37,7 @@ from freightdesk.operators.ranking import with_global_row_number
 from freightdesk.operators.roster import lru_order
 from freightdesk.operators.toggles import distinct_commands, winning_toggles
 from freightdesk.plans.assignment import notices_for
-from freightdesk.plans.jobs import latest_rep_snapshot
+from freightdesk.plans.jobs import with_newest_scores
 from freightdesk.schemas import OUTBOX
 from freightdesk.settings import DEFAULT, JobSettings
 from freightdesk.sources import pool_polls as polls
@@ -130,8 +134,7 @@ def start_assignment_stream(spark: SparkSession, tables_dir: str, state_dir: str
         # Opened anew in every batch, so that files landed since the start count.
         reps_raw, raw_movements, toggles = (read_table(spark, tables_dir, t) for t in ("reps", "movements", "toggles"))
         if metrics_dir is not None:
-            scored = latest_rep_snapshot(spark, metrics_dir).select("user_id", F.col("qualified").cast("string").alias("qualified"))
-            reps_raw = reps_raw.drop("qualified").join(scored, "user_id", "left")
+            reps_raw = with_newest_scores(reps_raw, metrics_dir)
 
         def carried(name: str, schema) -> DataFrame:
             """What the run before left for this one."""
@@ -153,10 +156,8 @@ def start_assignment_stream(spark: SparkSession, tables_dir: str, state_dir: str
             until = batch.agg(F.max("polled_at").alias("until"))
             reps, u = _live_roster(reps_raw, toggles, until, carried("stamps", STAMPS))
             # Loads that found nobody eligible wait at the head of the queue.
-            waiting = carried("assignments", ASSIGNED).where("user_id is null").select("id", "load_rank", "poll_id").crossJoin(
-                F.broadcast(until.select(F.col("until").alias("polled_at")))
-            )
-            queue = waiting.unionByName(loads.select("id", "load_rank", "poll_id", "polled_at"))
+            waiting = carried("assignments", ASSIGNED).where("user_id is null").select("id", "load_rank", "poll_id")
+            queue = waiting.unionByName(loads.select("id", "load_rank", "poll_id"))
             loads, _ = with_global_row_number(queue, [F.col("load_rank")], "local_rank")
             dealt = assign_ops.assign_round_robin(loads.withColumn("load_rank", F.col("local_rank")), reps, u)
             assigned = loads.join(dealt.select("id", "user_id"), "id", "left")
@@ -165,15 +166,19 @@ def start_assignment_stream(spark: SparkSession, tables_dir: str, state_dir: str
             assigned = loads.join(
                 assign_ops.assign_round_robin(loads, reps, u).select("id", "user_id"), "id", "left"
             )
-        assigned = assigned.select("id", "load_rank", "poll_id", "user_id", "polled_at").persist()
-        movements = distinct_movements(raw_movements.join(assigned.select("id"), "id", "left_semi"))
-        lookup = lookup_documents(assigned, movements, settings.pool_id)
+        assigned = assigned.select(*ASSIGNED.fieldNames()).persist()
+        undocumented = carried("undocumented", ASSIGNED)
+        placed = assigned.where("user_id is not null").withColumn("late", F.lit(False)).unionByName(
+            undocumented.withColumn("late", F.lit(True))
+        ).persist()
+        movements = distinct_movements(raw_movements.join(placed.select("id"), "id", "left_semi"))
+        lookup = lookup_documents(placed, movements, settings.pool_id).persist()
         clean = lookup.where(~F.col("conflict")).select("id", "user_id")
-        batch_time = assigned.agg(
+        batch_time = batch.agg(
             F.greatest(F.max("polled_at"), F.lit(settings.as_of)).alias("base")
         )
         stamped = (
-            assigned.join(clean.select("id"), "id", "left_semi")  # a load in conflict uses up nobody's turn
+            placed.join(clean.select("id"), "id", "left_semi")  # a load in conflict uses up nobody's turn
             .groupBy("user_id")
             .agg(F.max("load_rank").alias("m"))
             .crossJoin(F.broadcast(batch_time))
@@ -182,16 +187,18 @@ def start_assignment_stream(spark: SparkSession, tables_dir: str, state_dir: str
         stamps = carried("stamps", STAMPS).unionByName(stamped).groupBy("user_id").agg(F.max("last_used").alias("last_used"))
         last_rank = assigned.agg(F.greatest(F.max("load_rank"), F.lit(offset)).alias("load_rank"))
         versions.publish_run(spark, versions.version_path(runs, batch_id), {
-            "assignments": assigned.select(*ASSIGNED.fieldNames()),
-            "lookup": lookup,
+            "assignments": assigned,
+            "undocumented": placed.drop("late").join(lookup.where(~F.col("found")).select("id"), "id", "left_semi"),
+            # A load still without its document has its row from an earlier batch.
+            "lookup": lookup.join(placed.where("late").select("id", "late"), "id", "left").where("found or late is null").drop("late"),
             "movement_updates": assign_ops.reassigned_documents(movements, clean),
             "outbox": notices_for(clean, reps_raw).select(*OUTBOX.fieldNames()),
             "stamps": stamps,
             "last_rank": last_rank,
             "rejects": polls.poll_rejects(batch),
         })
-        assigned.unpersist()
-        tagged.unpersist()
+        for held in (lookup, placed, assigned, tagged):
+            held.unpersist()
 
     # Both branches come from one source, so they share its offsets in every
     # micro-batch: the raw polls, and the ids of pool loads not listed in any
@@ -258,4 +265,11 @@ def lookup_assigned_movements(spark: SparkSession, tables_dir: str, state_dir: s
     """Stored document state of every load the stream assigned, with conflicts flagged."""
     query, folders = start_assignment_stream(spark, tables_dir, state_dir, settings)
     run_to_completion(query)
-    return versions.read_all_run_outputs(spark, folders.output("runs"), "lookup", LOOKUP)
+    return latest_lookups(versions.read_all_run_outputs(spark, folders.output("runs"), "lookup", LOOKUP))
+
+
+def latest_lookups(lookups: DataFrame) -> DataFrame:
+    """One row per load: one found after its document landed replaces the one from before."""
+    values = [f for f in LOOKUP.fieldNames() if f != "id"]
+    newest = lookups.groupBy("id").agg(F.max_by(F.struct(*values), "found").alias("row"))
+    return newest.select("id", *[f"row.{v}" for v in values])

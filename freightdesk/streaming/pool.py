@@ -106,25 +106,17 @@ def backlog_windows(poll_rows: DataFrame, watermark: str | None) -> DataFrame:
     Distinct loads are exact without keeping id sets per window.
     """
     rows = poll_rows if watermark is None else poll_rows.withWatermark("polled_at", watermark)
-    classified = polls.with_body_kind(rows)
+    classified = polls.with_parsed_body(rows)
     keyed = classified.select(
         F.window("polled_at", "1 hour").alias("window"),
         F.explode(
             F.array_union(
                 F.array(F.struct(F.lit("poll").alias("kind"), F.col("poll_id").cast("string").alias("key"),
-                                 (F.col("body_kind") == "bad").alias("bad"), F.col("listed").cast("long").alias("listed"))),
+                                 (F.col("body_kind") == "bad").alias("bad"), F.size("loads").cast("long").alias("listed"))),
                 F.transform(
-                    F.coalesce(
-                        F.transform(
-                            F.when(F.col("body_kind").isin("object", "array"),
-                                   F.when(F.col("body_kind") == "object", F.array(polls.parsed_body(F.col("body"))))
-                                   .otherwise(F.try_variant_get(polls.parsed_body(F.col("body")), "$", "array<variant>"))),
-                            lambda v: F.try_variant_get(v, "$.id", "string"),
-                        ),
-                        F.array().cast("array<string>"),
-                    ),
-                    lambda i: F.struct(F.lit("load").alias("kind"), i.alias("key"), F.lit(False).alias("bad"),
-                                       F.lit(0).cast("long").alias("listed")),
+                    "loads",
+                    lambda v: F.struct(F.lit("load").alias("kind"), F.try_variant_get(v, "$.id", "string").alias("key"),
+                                       F.lit(False).alias("bad"), F.lit(0).cast("long").alias("listed")),
                 ),
             )
         ).alias("k"),

@@ -58,3 +58,9 @@ SELECT a.id, a.user_id, dm.id IS NOT NULL AS found, dm.dispatcher_user_id AS sto
        dm.status AS stored_status,
        dm.id IS NULL OR dm.dispatcher_user_id IS DISTINCT FROM 'pool' OR dm.status IS NULL OR dm.status = 'V' AS conflict
 FROM a LEFT JOIN dm ON dm.id = a.id WHERE a.user_id IS NOT NULL"""
+
+STREAM_ASSIGNMENT_WRITEBACK_SQL = """
+WITH latest AS (SELECT load_id, last(user_id ORDER BY assigned_at, assignment_id) AS user_id FROM assignment_log GROUP BY load_id)
+SELECT id, user_id AS dispatcher_user_id, status, stops, order_ref, equipment, remarks
+FROM movements JOIN latest ON load_id = id WHERE dispatcher_user_id = 'pool' AND status <> 'V'
+QUALIFY row_number() OVER (PARTITION BY id) = 1"""

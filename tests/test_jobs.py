@@ -4,7 +4,10 @@ import datetime as dt
 import os
 import tempfile
 
-from freightdesk.plans import assignment, jobs, metrics
+import pytest
+
+from freightdesk import schemas
+from freightdesk.plans import assignment, jobs, log_audits, metrics, overdue
 from freightdesk.settings import JobSettings
 from freightdesk.sources import versions
 from tests.compare import diff, spark_rows, tables_dir
@@ -156,3 +159,67 @@ def test_office_jobs_change_only_the_flag_and_reach_the_next_assignment(spark, t
     run = jobs.run_assignment(spark, folder, out, run_id=1)
     assigned = {r["id"]: r["user_id"] for r in versions.read_run_output(spark, run, "assignments").collect()}
     assert assigned == {"P1": "r3", "P2": None}
+
+
+def test_a_late_run_opens_one_earlier_run(spark, tmp_path, monkeypatch):
+    loads = [movement(f"P{n}", "pool", status="A") for n in range(1, 7)]
+    folder, out = write_tables(spark, reps=[rep("r1"), rep("r2", last_used="2024-01-30T10:00:00")], movements=loads[:4]), str(tmp_path)
+    opened = []
+    read = versions.read_run_output
+    monkeypatch.setattr(versions, "read_run_output", lambda s, run, *rest: opened.append(run) or read(s, run, *rest))
+    counts, placed = [], []
+    for run_id in (1, 2, 3, 4):
+        if run_id == 4:
+            spark.createDataFrame(loads[4:], schemas.MOVEMENTS).coalesce(1).write.parquet(f"{folder}/movements.parquet", mode="append")
+        opened.clear()
+        run = jobs.run_assignment(spark, folder, out, run_id)
+        counts.append(len(opened))
+        placed += [(r["id"], r["user_id"]) for r in read(spark, run, "assignments").where("user_id is not null").orderBy("id").collect()]
+    assert placed == [("P1", "r1"), ("P2", "r2"), ("P3", "r1"), ("P4", "r2"), ("P5", "r1"), ("P6", "r2")]
+    assert counts == [0, 1, 1, 1]
+    with pytest.raises(ValueError, match="ascend"):
+        jobs.run_assignment(spark, folder, out, run_id=0)
+
+
+def test_a_new_metrics_run_changes_who_gets_loads_and_the_scorecard_page(spark, tmp_path):
+    arrival = local_text(dt.datetime(2024, 1, 30, 12))
+    noon = dt.datetime(2024, 1, 31, 12, tzinfo=dt.timezone.utc)
+    folder, out = write_tables(
+        spark,
+        reps=[rep("r1", qualified="true"), rep("r2", qualified="false")],
+        movements=[movement("D1", "r2", stops=[stop(1, arrival, arrival, arrival)])] + [movement(f"P{n}", "pool", status="A") for n in (1, 2)],
+        callins=[("D1", 1, 40.0, -90.0)],
+        toggles=[(1, noon + dt.timedelta(minutes=1), "r1", "no")],
+    ), str(tmp_path)
+
+    def served(run_id):
+        run = jobs.run_assignment(spark, folder, out, run_id)
+        return {(r["id"], r["user_id"]) for r in versions.read_run_output(spark, run, "assignments").where("user_id is not null").collect()}
+
+    assert served(1) == {("P1", "r1")}
+    jobs.run_refresh_metrics(spark, folder, out)
+    assert served(2) == {("P2", "r2")}
+    page = {r["user_id"]: (r["in_office"], r["tracking"], r["check"], r["last_used"]) for r in jobs.scorecard_page(spark, folder, out).collect()}
+    assert page["r1"][:3] == ("no", None, False) and page["r2"][:3] == ("yes", 100, True)
+    assert page["r2"][3] > page["r1"][3] > dt.datetime(2024, 1, 31, 12)
+
+
+def test_overdue_loads_warn_rep_and_manager_once(spark, tmp_path):
+    missed, unread = local_text(dt.datetime(2024, 1, 31, 9)), "TBD"
+    folder = write_tables(
+        spark,
+        reps=[rep("r1", email="r1@example.com", manager_email="m@example.com")],
+        movements=[movement("1", "r1", "P", [stop(1, missed), stop(2, missed, unread)]), movement("2", "pool", "A", [stop(1, missed)]),
+                   movement("3", "r1", "A", [stop(1, missed, arrival=""), None]), movement("4", "r1", "A", None)],
+    )
+    runs = [overdue.run_overdue_warnings(spark, folder, str(tmp_path)) for _ in range(2)]
+    assert runs[0] == runs[1] and len([n for n in os.listdir(runs[0]) if n.startswith("_COMMITTED_")]) == 1
+    warned = versions.read_run_output(spark, runs[0], "outbox").collect()
+    assert [(r["to_addresses"], r["cc_addresses"]) for r in warned] == [(["r1@example.com"], ["m@example.com"])]
+    assert {r["id"] for r in versions.read_run_output(spark, runs[0], "overdue").collect()} == {"1", "2"}
+    assert [(r["record_key"], r["raw"]) for r in versions.read_run_output(spark, runs[0], "rejects").collect()] == [("1", '["TBD"]')]
+
+
+def test_an_assignment_without_a_rep_is_audited(spark):
+    folder = write_tables(spark, reps=[rep("r1")], assignment_log=[(1, "P1", None, dt.datetime(2024, 1, 30, 13))])
+    assert [(r["assignment_id"], r["eligible"]) for r in log_audits.assignment_eligibility_audit(spark, folder).collect()] == [(1, False)]

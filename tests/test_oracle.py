@@ -11,12 +11,16 @@ from freightdesk.plans import (
     log_audits_sql,
     metrics,
     metrics_sql,
+    overdue,
+    overdue_sql,
     quality,
     quality_sql,
     reports,
     reports_sql,
     roster,
     roster_sql,
+    staffing,
+    staffing_sql,
 )
 from tests.compare import diff, duck, duck_rows, spark_rows, tables_dir
 
@@ -54,9 +58,9 @@ CASES = [
         "weekly_delivery_trend", "rep_ontime_rank", "rep_snapshot_upsert", "qualification_streaks",
         "ontime_by_equipment", "rep_weekly_scorecard_history",
     )
-] + [(dispatch, dispatch_sql, name) for name in ("current_reps", "dispatch_cycle")] + [
-    (log_audits, log_audits_sql, name) for name in ("assignment_reconciliation", "assignment_eligibility_audit")
-]
+] + [(dispatch, dispatch_sql, name) for name in ("current_reps", "dispatch_cycle", "published_scorecard")] + [
+    (log_audits, log_audits_sql, name) for name in ("assignment_reconciliation", "assignment_eligibility_audit", "assignment_outcomes")
+] + [(staffing, staffing_sql, name) for name in ("rep_state_history", "hourly_pool_staffing")] + [(overdue, overdue_sql, "overdue_loads")]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

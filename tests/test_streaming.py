@@ -3,13 +3,16 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
+from freightdesk import schemas
 from freightdesk.plans import metrics, quality, roster
-from freightdesk.streaming import assignments, callins, deliveries, pool, streams_sql, toggles
+from freightdesk.streaming import assignments, callins, deliveries, pool, streams_sql, toggles, writeback
 from freightdesk.session import ROCKSDB_STATE_STORE
 from freightdesk.sources import versions
 from freightdesk.streaming.common import run_to_completion
 from tests.compare import diff, duck, duck_rows, spark_rows, tables_dir
-from tests.tables import rep, write_tables
+from tests.tables import movement, rep, write_tables
 
 
 def landing_folder(spark, source, table, static=("reps", "movements", "toggles")):
@@ -192,3 +195,50 @@ def test_a_poll_that_lands_after_its_hour_closed_is_counted(spark, tmp_path):
         )
         found = pool.stream_pool_backlog(spark, folder, state).selectExpr("hour(window_start)", "polls", "distinct_loads").collect()
     assert {tuple(r) for r in found} == {(10, 2, 2), (15, 1, 1), (16, 1, 1)}
+
+
+def _land_rows(spark, folder, table, rows):
+    spark.createDataFrame(rows, schemas.BY_TABLE[table]).coalesce(1).write.parquet(f"{folder}/{table}.parquet", mode="append")
+
+
+@pytest.mark.parametrize("live", [False, True], ids=["fixed", "live"])
+def test_a_load_listed_before_its_document_lands_is_written_once(spark, tmp_path, live):
+    folder, state = write_tables(spark, reps=[rep("u1", email="u1@example.com")]), str(tmp_path)
+    body = '{"id":"%s","dispatcher_user_id":"pool","status":"A"}'
+
+    def poll(n, load):
+        _land_rows(spark, folder, "pool_polls", [(n, dt.datetime(2024, 1, 30, 10 + n), body % load)])
+        query, folders = assignments.start_assignment_stream(spark, folder, state, live_roster=live)
+        run_to_completion(query)
+        runs = folders.output("runs")
+        return [
+            sorted(r[0] for r in versions.read_all_run_outputs(spark, runs, name, f"{column} string").collect())
+            for name, column in (("movement_updates", "id"), ("outbox", "subject"))
+        ]
+
+    assert poll(1, "7") == [[], []]
+    assert poll(2, "7") == [[], []]
+    _land_rows(spark, folder, "movements", [movement("7", "pool", status="A"), movement("8", "pool", status="A")])
+    once = [["7"], ["New load assigned: 7"]]
+    assert poll(3, "7") == once and poll(4, "7") == once
+    assert poll(5, "8") == [["7", "8"], ["New load assigned: 7", "New load assigned: 8"]]
+    found = assignments.latest_lookups(versions.read_all_run_outputs(spark, f"{state}/runs", "lookup", assignments.LOOKUP))
+    assert {(r["id"], r["found"], r["conflict"]) for r in found.collect()} == {("7", True, False), ("8", True, False)}
+
+
+def test_writeback_in_any_order_equals_reference_sql(spark):
+    source = tables_dir("sf0.01")
+    folder = landing_folder(spark, source, "movements", static=("reps",))
+    state = tempfile.mkdtemp(prefix="freightdesk-state-")
+    for loads, entries in (("id % 2 = 0", "assignment_id % 3 = 0"), ("id % 2 = 1", "assignment_id % 3 = 1"), ("id % 5 = 0", "assignment_id % 3 <> 0")):
+        land(spark, source, folder, "movements", loads)
+        land(spark, source, folder, "assignment_log", entries)
+        query, folders = writeback.start_writeback_stream(spark, folder, state)
+        run_to_completion(query)
+    got = writeback.written_documents(spark, folders)
+    want = duck_rows(duck(source), streams_sql.STREAM_ASSIGNMENT_WRITEBACK_SQL, got.columns)
+    assert want and not diff(spark_rows(got), want)
+    notices = versions.read_all_run_outputs(spark, folders.output("runs"), "outbox", "load_id string, user_id string")
+    pairs = duck(source).sql("SELECT DISTINCT load_id, user_id FROM assignment_log JOIN movements ON id = load_id "
+                             "WHERE dispatcher_user_id = 'pool' AND status <> 'V'").fetchall()
+    assert sorted(tuple(r) for r in notices.collect()) == sorted(pairs)
