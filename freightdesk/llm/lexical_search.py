@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import heapq
 import math
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightdesk.llm.textbytes import LOWER, byte_class, text_chunks, word_hashes, word_spans
-from freightdesk.session import scratch_folder
+from freightdesk.session import reliable_checkpoint
 
 HITS = 50
 #: Query terms, repeats included, that are searched at a time.
@@ -226,9 +225,7 @@ def search_documents(docs: DataFrame, queries: DataFrame, key: str = "item_id",
 def _search_block(docs: DataFrame, block: list[tuple[str, np.ndarray]], most: int) -> DataFrame:
     spark = docs.sparkSession
     vocabulary = np.unique(np.concatenate([terms for _, terms in block]))
-    path = os.path.join(scratch_folder(spark, "search"), "terms")
-    count_terms(docs, vocabulary).write.parquet(path)
-    counted = spark.read.parquet(path)
+    counted = reliable_checkpoint(count_terms(docs, vocabulary))
     n_docs, n_terms = counted.where("n_terms > 0").agg(F.count(F.lit(1)), F.coalesce(F.sum("n_terms"), F.lit(0))).first()
     holding = np.zeros(len(vocabulary), np.int64)
     for row in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():  # at most one row per query term

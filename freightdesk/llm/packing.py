@@ -64,13 +64,16 @@ def shortest_pack_first(histogram: dict[int, int], capacity: int = CAPACITY) ->
     return placements
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep_ids: bool = False, literal_markers: bool = False
+) -> DataFrame:
     """One row per piece of at most ``capacity`` tokens: doc_id, start, length, ids_crc32, doc_tokens[, ids].
 
     A document is its ids and the end-of-document id; a null text has the
-    latter alone.  ``ids`` holds little-endian unsigned 32-bit integers.
+    latter alone.  ``ids`` holds little-endian unsigned 32-bit integers.  Rows that
+    repeat a doc_id are documents of their own.
     """
-    definition = shared_definition(docs.sparkSession, tokenizer)
+    definition = shared_definition(docs.sparkSession, tokenizer, literal_markers)
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * keep_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,9 +135,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.mapInArrow(place, StructType([*pieces.schema.fields, *added]))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", keep_ids: bool = False) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str = "word_bpe_49k.json", keep_ids: bool = False, literal_markers: bool = False
+) -> DataFrame:
     """The pieces of ``docs`` (doc_id, text) in their sequences; with ``keep_ids``, with their token ids."""
-    return pack_pieces(reliable_checkpoint(token_pieces(docs, tokenizer, keep_ids=keep_ids)))
+    return pack_pieces(reliable_checkpoint(token_pieces(docs, tokenizer, keep_ids=keep_ids, literal_markers=literal_markers)))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

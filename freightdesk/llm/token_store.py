@@ -100,13 +100,13 @@ class AddressableCodes:
         return values
 
 
-def write_token_store(docs: DataFrame, path: str, tokenizer: str) -> None:
+def write_token_store(docs: DataFrame, path: str, tokenizer: str, literal_markers: bool = False) -> None:
     """Encode ``docs`` (doc_id, text) in ascending doc_id order into a new store at ``path``.
 
     A null text is empty, and a null doc_id comes first.  Rows that repeat a
     doc_id are all written, in the order of their texts' hashes.
     """
-    definition = shared_definition(docs.sparkSession, tokenizer)
+    definition = shared_definition(docs.sparkSession, tokenizer, literal_markers)
     names = ["part", "start", "n_tokens", "doc_ids", "lengths", "codes"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,8 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -16,7 +18,6 @@ TEXTS = [None, "", "  two  spaces\n next", "don't stop. Straße, über", "<|endo
 
 def expected_ids(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [tokens.END_OF_DOCUMENT] for t in TEXTS]
 
 
@@ -60,6 +61,31 @@ def test_token_store_round_trip(spark, tmp_path):
     assert [r["start"] for r in rows] == [0, *itertools.accumulate(map(len, want[:-1]))]
 
 
+def test_a_store_of_many_parts_is_read_in_order(spark, tmp_path):
+    docs = spark.range(3000).select((F.col("id") * 7 % 3001).alias("doc_id"), F.repeat(F.lit("word "), (F.col("id") % 9).cast("int")).alias("text"))
+    token_store.write_token_store(docs, str(tmp_path / "store"), "byte_bpe_50k.json")
+    assert spark.read.parquet(str(tmp_path / "store")).select("part").distinct().count() > 1
+    rows = sorted(token_store.read_token_store(spark, str(tmp_path / "store")).collect(), key=lambda r: r["doc_id"])
+    assert len(rows) == 3000 and [r["start"] for r in rows] == [0, *itertools.accumulate(r["n_tokens"] for r in rows[:-1])]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("literal", [False, True])
+def test_ids_equal_those_of_the_plain_call(name, literal):
+    rng = random.Random(6)
+    # Made up for the test: texts of characters and marks at which an encoder could go wrong.
+    parts = [*"a .,\n\r\t1!éöİı漢", "Word", " \n", "  ", "<|endoftext|>", "'s", "\x1f", "\x85", "\u3000", "\u0301", "“", " the"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    tokenizer.encode_special_tokens = literal
+    want = [e.ids + [2] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    got = []
+    for _, ids, offsets in tokens.encoded_chunks(iter([batch]), tokens.tokenizer_definition(name, literal_markers=literal), 9000):
+        got += [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)]
+    assert got == want
+
+
 def test_any_code_is_read_alone():
     ids = np.random.default_rng(0).choice([0, 255, 256, 65535, 65536, 2**32 - 1], 3000).astype(np.uint32)
     codes = token_store.AddressableCodes(token_store.AddressableCodes.pack(ids))
