@@ -8,6 +8,23 @@ from pyspark.sql import functions as F
 from freightdesk.session import reliable_checkpoint
 
 
+#: Keys with more than this share of all rows are handled apart.
+FREQUENT = 0.001
+
+
+def with_lowest(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``rows`` with ``name``, the lowest ``value`` among the rows of the same ``key``.
+
+    Rows of a frequent key never meet in one task: its lowest value comes from a
+    partial aggregate and is sent to all of them.  There are at most 1 / FREQUENT
+    such keys.  ``rows`` is read several times.
+    """
+    frequent = F.col(key).isin(rows.freqItems([key], FREQUENT).first()[0])
+    lowest = rows.where(frequent).groupBy(key).agg(F.min(value).alias(name))
+    apart = rows.where(frequent).join(F.broadcast(lowest), key).select(*rows.columns, name)
+    return apart.unionByName(rows.where(~frequent).withColumn(name, F.min(value).over(Window.partitionBy(key))))
+
+
 def _hang_on_lowest(edges: DataFrame, both_ways: bool) -> DataFrame:
     """Re-hang each node's neighbours on the lowest of them (``edges`` run from the higher to the lower node).
 
@@ -16,8 +33,7 @@ def _hang_on_lowest(edges: DataFrame, both_ways: bool) -> DataFrame:
     """
     if both_ways:
         edges = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    lowest = F.least(F.col("high"), F.min("low").over(Window.partitionBy("high")))
-    near = edges.select("high", "low", lowest.alias("to"))
+    near = with_lowest(edges, "high", "low", "lowest").select("high", "low", F.least("high", "lowest").alias("to"))
     if both_ways:
         moved = near.where("low > high").select(F.col("low").alias("high"), F.col("to").alias("low"))
     else:
@@ -43,4 +59,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 current.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
             )
         seen = state
-        current = reliable_checkpoint(_hang_on_lowest(_hang_on_lowest(current, True), False))
+        current = reliable_checkpoint(_hang_on_lowest(reliable_checkpoint(_hang_on_lowest(current, True)), False))

@@ -21,11 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from freightdesk.llm.graph import connected_components
+from freightdesk.llm.graph import connected_components, with_lowest
 from freightdesk.llm.textbytes import LOWER, byte_class, mix64, text_chunks, with_text_columns, word_hashes, word_spans
 from freightdesk.session import reliable_checkpoint
 
@@ -184,12 +184,8 @@ def _compare_blocks(percent: int):
 
 def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """(a, b) links between class representatives that connect every group of near duplicates."""
-    bucket = Window.partitionBy("band").orderBy("representative")
-    ties = (
-        classes.select("representative", F.explode("bands").alias("band"))
-        .select(F.col("representative").alias("a"), F.first("representative").over(bucket).alias("b"))
-        .where("a <> b").distinct()
-    )
+    banded = classes.select(F.col("representative").alias("a"), F.explode("bands").alias("band"))
+    ties = with_lowest(banded, "band", "a", "b").select("a", "b").where("a <> b").distinct()
     families = connected_components(ties)
     members = reliable_checkpoint(
         classes.drop("bands").join(families, F.col("representative") == F.col("node")).drop("node")
@@ -240,6 +236,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest_a", "digest_b", "n_shingles")
         .agg(F.min("doc_id").alias("representative"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
     )
+    classes = reliable_checkpoint(classes)
     groups = connected_components(_links(docs, classes.drop("copies"), shingle_words, percent))
     moved = (
         classes.drop("bands").join(groups, F.col("representative") == F.col("node"), "left")

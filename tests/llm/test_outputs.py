@@ -61,7 +61,10 @@ def test_token_store_round_trip(spark, tmp_path):
     assert [r["start"] for r in rows] == [0, *itertools.accumulate(map(len, want[:-1]))]
 
 
-def test_a_store_of_many_parts_is_read_in_order(spark, tmp_path):
+def test_a_store_of_many_parts_is_read_in_order(spark, tmp_path, request):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    request.addfinalizer(lambda: spark.conf.unset(coalesce))
+    spark.conf.set(coalesce, False)
     docs = spark.range(3000).select((F.col("id") * 7 % 3001).alias("doc_id"), F.repeat(F.lit("word "), (F.col("id") % 9).cast("int")).alias("text"))
     token_store.write_token_store(docs, str(tmp_path / "store"), "byte_bpe_50k.json")
     assert spark.read.parquet(str(tmp_path / "store")).select("part").distinct().count() > 1
