@@ -1,18 +1,18 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Small transducers each watch one thing while a clause is read: whether it
-insults, threatens, names a target, negates, or reports what others said.
-Composed, they map a clause to one of a few readings, and each reading has a
-weight.  A text is scored by its matched clauses, so the same word can count
-differently when it is denied or quoted.
-
-The insults are word stems learned from labelled texts; so are the weights.
+Small transducers read a clause word by word, and each remembers one thing for a
+number of words: that somebody was addressed, that something was denied, or that
+others are quoted.  When an insult or a threat comes, their states together give
+it one of a few readings, and each reading has a weight.  So the same word counts
+in full after "you are", but little after "not a" or "he said".
+
+The insults are word stems learned from labelled texts.  So are the weights, which
+start from what a reading usually means and follow the labels where these tell more.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -33,42 +33,38 @@ REPORTS = "said says wrote called quoted sagte schrieb nannte dit écrit appelé
 
 INSULT, THREAT, TARGET, NEGATION, REPORT = range(1, 6)
 WORD_BYTES = byte_class([(0x00, 0x26), (0x28, 0x40), (0x5B, 0x60), (0x7B, 0x7F)])
-CLAUSE_END = np.isin(np.arange(256), [ord(c) for c in ".!?;:\n"])
+CLAUSE_END = np.isin(np.arange(256), [ord(c) for c in ".!?;\n"])
 #: Bytes of a word that a stem may cover; 0 is the whole word.
 STEM_BYTES = (4, 5, 6, 0)
 
 
 @dataclass(frozen=True)
 class Transducer:
-    """Two states: it moves from 0 to 1 when it reads ``symbol``, and stays there to the end of the clause."""
+    """Its state is the number of words for which it still remembers having read ``symbol``."""
 
     symbol: int
+    reach: int
 
-    def step(self, state: int, symbol: int) -> int:
-        return 1 if symbol == self.symbol else state
-
-
-def compose(transducers: list[Transducer], symbols: range) -> dict[tuple[int, int], int]:
-    """The product machine: its states number the combinations of the parts' states."""
-    moves = {}
-    for states in product((0, 1), repeat=len(transducers)):
-        for symbol in symbols:
-            to = [t.step(s, symbol) for t, s in zip(transducers, states)]
-            number = lambda bits: sum(b << k for k, b in enumerate(bits))
-            moves[number(states), symbol] = number(to)
-    return moves
+    def step(self, state: int, words: int, symbol: int) -> int:
+        """The state after ``words`` more words, the last of which is ``symbol``."""
+        return self.reach if symbol == self.symbol else max(state - words, 0)
 
 
-CLAUSES = compose([Transducer(s) for s in (INSULT, THREAT, TARGET, NEGATION, REPORT)], range(1, 6))
-READINGS = ("plain insult", "aimed insult", "negated insult", "reported insult", "aimed threat")
+#: A denial must stand close before the insult; a quotation goes on to the end of the clause.
+GRAMMAR = (Transducer(TARGET, 6), Transducer(NEGATION, 3), Transducer(REPORT, 1 << 30))
+#: Each reading with what it usually weighs against a plain insult.
+USUAL = {"plain insult": 1.0, "aimed insult": 1.1, "negated insult": 0.15, "reported insult": 0.25, "aimed threat": 1.0}
+READINGS = tuple(USUAL)
+#: Labelled texts that weigh as much as the usual value of a reading.
+TRUST = 20
 
 
-def reading(state: int) -> int | None:
-    """Which of ``READINGS`` a clause has when the machine ends in ``state``."""
-    insult, threat, target, negation, report = (state >> k & 1 for k in range(5))
-    if insult:
-        return 3 if report else 2 if negation else 1 if target else 0
-    return 4 if threat and target and not negation and not report else None
+def reading(symbol: int, states: list[int]) -> int | None:
+    """Which of ``READINGS`` an insult or threat has when ``GRAMMAR`` is in ``states`` before it."""
+    aimed, negated, reported = states
+    if symbol == THREAT:
+        return None if negated or reported else 4
+    return 3 if reported else 2 if negated else 1 if aimed else 0
 
 
 def _hashed(words: str) -> np.ndarray:
@@ -115,20 +111,27 @@ class ToxicityModel:
             for stem in stems:
                 at = np.minimum(np.searchsorted(self.stems, stem), len(self.stems) - 1)
                 strength = np.maximum(strength, np.where(self.stems[at] == stem, self.strengths[at], 0))
+        strength[(symbols > 0) & (symbols != THREAT)] = 0  # words that steer a reading are no insults themselves
         symbols[strength > 0] = INSULT
         clause = np.concatenate([[0], np.cumsum(CLAUSE_END[data])])[starts]
         owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
         # Only clauses with an insult or a threat can be matched.
         pair = owner * (int(clause[-1]) + 1 if len(clause) else 1) + clause
         told = np.flatnonzero((symbols > 0) & np.isin(pair, pair[(symbols == INSULT) | (symbols == THREAT)]))
-        state, strongest = 0, 0.0
-        for k, at in enumerate(told):
-            state = CLAUSES[state, int(symbols[at])]
-            strongest = max(strongest, strength[at])
-            if k + 1 == len(told) or pair[told[k + 1]] != pair[at]:
-                if (kind := reading(state)) is not None:
-                    total[owner[at], kind] += strongest or 1.0
-                state, strongest = 0, 0.0
+        states, last, threat = [0] * len(GRAMMAR), -1, False
+        for at in told.tolist():
+            if last < 0 or pair[at] != pair[last]:
+                states, last, threat = [0] * len(GRAMMAR), at, False
+            symbol = int(symbols[at])
+            states = [t.step(s, at - last, symbol) for t, s in zip(GRAMMAR, states)]
+            last = at
+            if symbol == INSULT:
+                total[owner[at], reading(symbol, states)] += strength[at]
+            elif symbol == THREAT:
+                threat = reading(symbol, states) is not None
+            elif symbol == TARGET and threat:  # whom a threat is aimed at comes after it
+                total[owner[at], READINGS.index("aimed threat")] += 1
+                threat = False
         return total
 
     def score(self, readings: np.ndarray) -> np.ndarray:
@@ -206,16 +209,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, trainable: Column, rows_p
     ).collect()
     x = saturated(np.array([np.frombuffer(r["readings"]) for r in rows]).reshape(len(rows), len(READINGS)))
     y = np.array([r["toxic"] for r in rows], float)
-    # Readings too rare to learn from lean on what all clauses together say.
-    any_clause, bias = fit_logistic(x.max(axis=1, keepdims=True) if len(rows) else np.zeros((0, 1)), y, penalty=1e-2)
-    weights = np.full(len(READINGS), any_clause[0])
+    usual = np.array(list(USUAL.values()))
+    common, bias = fit_logistic((x * usual).max(axis=1, keepdims=True) if len(rows) else np.zeros((0, 1)), y, penalty=1e-3)
+    weights = common[0] * usual
     for k in range(len(READINGS)):
         alone = (x[:, k] > 0) & (np.delete(x, k, axis=1).sum(axis=1) == 0)
-        if alone.sum() >= 10:
+        if alone.any():
             odds = (y[alone].sum() + 0.5) / ((1 - y[alone]).sum() + 0.5)
-            weights[k] = (np.log(odds) - bias) / max(x[alone, k].mean(), 0.1)
-        elif k == READINGS.index("aimed threat"):
-            weights[k] = 0.0  # the seed words are common, so unproven threats count for nothing
+            shown = (np.log(odds) - bias) / max(x[alone, k].mean(), 0.1)
+            weights[k] += (shown - weights[k]) * alone.sum() / (alone.sum() + TRUST)
     return ToxicityModel(plain.stems, plain.strengths, weights, bias)
 
 

@@ -70,6 +70,10 @@ def test_toxicity_learns_insults_not_copies(spark, corpus):
     found = {r["doc_id"]: r for r in toxicity.score_toxicity(docs, model).collect()}
     assert all(found[i]["predicted"] == (i % 5 == 0) for i in range(600))
     assert found[9001]["predicted"] == 0 and 0 <= found[9001]["score"] <= 1
+    # Made up for the test as well: the same word said outright, denied, quoted, and denied of something else before.
+    said = ["you are a blork.", "blork!", "you are not a blork.", "he said you are a blork.", "it is not far to go there you blork.", "a fine day."]
+    scores = [r["score"] for r in toxicity.score_toxicity(spark.createDataFrame(enumerate(said), "doc_id long, text string"), model).orderBy("doc_id").collect()]
+    assert min(scores[0], scores[1], scores[4]) >= 0.7 and max(scores[2], scores[3], scores[5]) < 0.3
 
 
 def shingles(text, n):
