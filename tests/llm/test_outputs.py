@@ -141,8 +141,16 @@ def test_neighbours_against_brute_force(spark):
     truth = {q: [k for _, k in sorted((-float((points[q] * p).sum()), k) for k, p in enumerate(points) if k != q)[:10]] for q in range(0, 800, 20)}
     for visited, least in ((1.0, 1.0), (nearest.VISITED, 0.9)):
         found = {}
-        for r in nearest.nearest_neighbours(table, queries, 10, visited, shard_vectors=300).orderBy("query_id", "rank").collect():
+        for r in nearest.nearest_neighbours(table, queries, 10, visited, shard_vectors=300, block_queries=15).orderBy("query_id", "rank").collect():
             found.setdefault(r["query_id"], []).append(r["vec_id"])
         assert found.keys() == truth.keys()
         assert np.mean([len(set(found[q]) & set(truth[q])) / 10 for q in truth]) >= least
     assert nearest.nearest_neighbours(table.limit(0), queries).count() == 0
+
+
+def test_hash_tables_leave_out_vectors_and_hardly_any_neighbour():
+    points = np.random.default_rng(8).standard_normal((4000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    candidates = nearest.ShardIndex(points, 1.0).search(points[:200], nearest.VISITED)
+    near = np.argsort(-(points[:200] @ points.T), axis=1)[:, 1:21]
+    assert candidates.mean() < 0.7 and np.take_along_axis(candidates, near, 1).mean() >= 0.9
