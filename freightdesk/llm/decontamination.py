@@ -171,18 +171,18 @@ def find_contamination(
     """
     fields = [StructField("_spans", BinaryType()), StructField("items", ArrayType(StringType()))]
     automata = item_automata(benchmark, window)
-    automaton = next(automata)
+    automaton, earlier = next(automata), False
     while automaton is not None:
         following = next(automata, None)
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
-        def compute(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, shared=shared, last=following is None):
+        def compute(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, shared=shared, last=following is None, earlier=earlier):
             data = LOWER[data]
             starts, ends, first = word_spans(data, offsets, WORD_BYTES)
             found = shared.value.search(word_hashes(data, starts, ends), first)
             n = rows.num_rows
-            before = rows.column(rows.schema.get_field_index("_before")).to_pylist() if "_before" in rows.schema.names else None
-            names = rows.column(rows.schema.get_field_index("_names")).to_pylist() if before else None
+            before = rows.column(rows.schema.get_field_index("_earlier_spans")).to_pylist() if earlier else None
+            names = rows.column(rows.schema.get_field_index("_earlier_items")).to_pylist() if before else None
             spans: list[list[tuple[int, int]]] = [[] for _ in range(n)]
             items: list[list[str]] = [[] for _ in range(n)]
             for k in range(n) if before else found:
@@ -215,11 +215,13 @@ def find_contamination(
                 StructField("n_words", LongType()), StructField("n_hit", LongType()),
                 StructField("items", ArrayType(StringType())), StructField("contaminated", BooleanType()),
             ] + [StructField("_clean", StringType())] * clean
-            found = with_text_columns(docs, fields, compute, keep_text=False).drop("_before", "_names")
+            found = with_text_columns(docs, fields, compute, keep_text=False)
+            found = found.drop("_earlier_spans", "_earlier_items") if earlier else found
             return found.withColumnRenamed("_clean", "text")
-        docs = reliable_checkpoint(with_text_columns(docs, fields, compute)).drop("_before", "_names")
-        docs = docs.withColumnsRenamed({"_spans": "_before", "items": "_names"})
-        automaton = following
+        docs = reliable_checkpoint(with_text_columns(docs, fields, compute))
+        docs = docs.drop("_earlier_spans", "_earlier_items") if earlier else docs
+        docs = docs.withColumnsRenamed({"_spans": "_earlier_spans", "items": "_earlier_items"})
+        automaton, earlier = following, True
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

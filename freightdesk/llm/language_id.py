@@ -72,8 +72,8 @@ def codewords(n: int, seed: int = 7) -> np.ndarray:
     return min(tried, key=agreement)
 
 
-def _gram_counts(batches):
-    """The n-gram counts of each language in one partition."""
+def _gram_counts(batches, most: int | None):
+    """The n-gram counts of each language in one partition; a text weighs as much as ``most`` n-grams at the most."""
     counts: dict[str, np.ndarray] = {}
     for rows, data, offsets in text_chunks(batches):
         codes = gram_codes(LOWER[data], GRAM, BITS)
@@ -81,24 +81,27 @@ def _gram_counts(batches):
             own = codes[offsets[k] : max(offsets[k + 1] - GRAM + 1, offsets[k])]
             if language not in counts:
                 counts[language] = np.zeros(1 << BITS, np.float32)
-            # Long texts repeat themselves; the cap on their say keeps one from standing for its language.
             found, times = np.unique(own, return_counts=True)
-            counts[language][found] += times * min(1.0, 4000 / max(len(own), 1))
+            counts[language][found] += times * (min(1.0, most / max(len(own), 1)) if most else 1.0)
     if counts:
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(counts)), pa.array([c.tobytes() for c in counts.values()], pa.binary())], ["lang", "counts"]
         )
 
 
-def train_languages(docs: DataFrame, trainable: Column, rows_per_language: int = 4000, partitions: int = 6) -> LanguageModel:
+def train_languages(
+    docs: DataFrame, trainable: Column, rows_per_language: int = 4000, grams_per_text: int | None = 4000, partitions: int = 6
+) -> LanguageModel:
     """Learn a model from ``text`` and non-null ``lang`` of the rows where ``trainable`` holds.
 
     At most about ``rows_per_language`` rows of each language are used, chosen
-    by a hash of the text, so that the training cost does not grow with the
+    by a hash of the row, so that the training cost does not grow with the
     corpus.  Three quarters of them give the n-gram weights, the rest calibrate
-    each bit.
+    each bit.  All n-grams of a text are counted, but together they weigh no more
+    than ``grams_per_text``, lest one very long text stand for its language; None
+    gives every n-gram the same weight.
     """
-    labelled = docs.where(trainable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
+    labelled = docs.where(trainable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     codes = codewords(len(languages))
@@ -106,11 +109,11 @@ def train_languages(docs: DataFrame, trainable: Column, rows_per_language: int =
         nothing = np.zeros(0)
         return LanguageModel(languages, codes, np.zeros((1 << BITS, 0), np.float32), nothing, nothing, nothing)
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, rows_per_language / sizes[k]))])[F.col("lang")]
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
     fold = F.pmod(F.xxhash64("text", F.lit("fold")), F.lit(4))
     sample = labelled.where(draw < share).withColumn("fold", fold).repartition(partitions)
     counted = sample.where("fold > 0").mapInArrow(
-        _gram_counts, StructType([StructField("lang", StringType()), StructField("counts", BinaryType())])
+        lambda batches: _gram_counts(batches, grams_per_text), StructType([StructField("lang", StringType()), StructField("counts", BinaryType())])
     )
     counts = {k: np.zeros(1 << BITS) for k in languages}
     for row in counted.collect():  # one histogram per language and partition

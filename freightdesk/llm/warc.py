@@ -1,6 +1,7 @@
 """WARC archives of captured pages, and one index over them in the order of URL and time.
 
-Archives are ordinary ``WARC/1.1`` files in gzip.  A payload that was captured
+Archives are ordinary ``WARC/1.1`` files in gzip, one member per record, so that a
+record can be read alone by its place in the index.  A payload that was captured
 before in the same crawl is not stored again: its record is a *revisit* that
 refers to the response with that payload.  Each archive gives a locally sorted
 run of index entries; runs meet by key range and are merged with a loser tree.
@@ -10,22 +11,26 @@ from __future__ import annotations
 
 import gzip
 import hashlib
-import io
 import os
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightdesk.session import scratch_folder
+from freightdesk.llm.graph import with_lowest
+from freightdesk.session import reliable_checkpoint, scratch_folder
 
 #: Payloads of fewer bytes are stored with every capture.
 REVISIT_BYTES = 1000
-#: Records in an archive, so that no archive grows with the crawl.
-ARCHIVE_RECORDS = 1000
+#: Records in an archive, and bytes that it cannot exceed even if all hold the crawl's longest page.
+ARCHIVE_RECORDS, ARCHIVE_BYTES = 1000, 1 << 30
 CRLF = "\r\n"
+#: A gzip member without content.  Spark writes it after every record in place of a line end.
+EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff03000000000000000000")
 RUN_SCHEMA = (
     "url_key string, captured_at string, page_id long, url string, archive string, offset long, length long, "
     "record_type string, refers_to long, payload_bytes long, payload_digest string"
@@ -44,16 +49,16 @@ def with_revisits(pages: DataFrame, smallest: int = REVISIT_BYTES) -> DataFrame:
         F.col("page_id").cast("long").alias("page_id"), "url", html.alias("payload"),
         F.octet_length(html).cast("long").alias("payload_bytes"), F.sha1(html.cast("binary")).alias("payload_digest"),
     )
-    repeated = (
-        known.where(F.col("payload_bytes") >= smallest).groupBy("payload_digest")
-        .agg(F.max("page_id").alias("_response"), F.count(F.lit(1)).alias("_captures")).where("_captures > 1")
+    # Only ids and digests of equal payloads meet; the largest id is the lowest of the negated ones.
+    long = reliable_checkpoint(known.where(F.col("payload_bytes") >= smallest).select("payload_digest", "page_id", (-F.col("page_id")).alias("_negated")))
+    revisits = with_lowest(long, "payload_digest", "_negated", "_response").where("_response < _negated").select(
+        "page_id", "payload_digest", (-F.col("_response")).alias("refers_to")
     )
-    refers = F.when((F.col("payload_bytes") >= smallest) & (F.col("page_id") != F.col("_response")), F.col("_response"))
-    return known.join(repeated, "payload_digest", "left").withColumn("refers_to", refers).drop("_response", "_captures")
+    return known.join(revisits.distinct(), ["page_id", "payload_digest"], "left")
 
 
 def write_archives(captures: DataFrame, path: str) -> None:
-    """Write a record per row of ``with_revisits`` as gzipped WARC files into the new folder ``path``.
+    """Write a record per row of ``with_revisits`` as WARC files into the new folder ``path``.
 
     Pages carry no capture time; the page_id counts its seconds since 1970.
     """
@@ -78,9 +83,19 @@ def write_archives(captures: DataFrame, path: str) -> None:
         header("Content-Length", F.octet_length(block).cast("string")),
         F.lit(CRLF), block, F.lit(CRLF),
     )
-    captures.select(record.alias("value")).write.option("maxRecordsPerFile", ARCHIVE_RECORDS).text(
-        path, compression="gzip", lineSep=CRLF
-    )
+    longest = captures.agg(F.coalesce(F.max("payload_bytes"), F.lit(0))).first()[0]
+
+    def zipped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for part in range(0, rows.num_rows, 64):
+                texts = rows.column(0).slice(part, 64)
+                yield pa.RecordBatch.from_arrays([pa.array([gzip.compress(t.as_py(), 6, mtime=0) for t in texts], pa.binary())], ["value"])
+
+    members = captures.select(record.cast("binary").alias("value")).mapInArrow(zipped, "value binary")
+    # As text in a one-byte encoding, the members reach the file byte for byte.
+    lines = members.select(F.col("value").cast("string").alias("value")).write.option("encoding", "ISO-8859-1")
+    records = min(max(ARCHIVE_BYTES // (longest + 4096), 1), ARCHIVE_RECORDS)
+    lines.option("lineSep", EMPTY_MEMBER.decode("latin-1")).option("maxRecordsPerFile", records).text(path)
 
 
 def url_key(url: str | None) -> str:
@@ -93,19 +108,25 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + ")" + (parts.path or "/").lower() + (f"?{parts.query.lower()}" if parts.query else "")
 
 
+def parsed_record(record: bytes) -> tuple[dict[str, str], bytes]:
+    """The headers and the block of one unzipped record."""
+    head, _, rest = record.partition(b"\r\n\r\n")
+    headers = dict(line.split(": ", 1) for line in head.decode().split(CRLF)[1:])
+    return headers, rest[: int(headers["Content-Length"])]
+
+
 def archive_records(content: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
-    """(offset, length, headers, block) of each record, by position in the unzipped archive."""
-    file = gzip.GzipFile(fileobj=io.BytesIO(content))
-    offset = 0
-    while line := file.readline():
-        length, headers = len(line), {}
-        while (line := file.readline()) not in (b"\r\n", b""):
-            length += len(line)
-            name, _, value = line.decode().rstrip("\r\n").partition(": ")
-            headers[name] = value
-        block = file.read(int(headers["Content-Length"]))
-        length += len(line) + len(block) + len(file.read(4))
-        yield offset, length, headers, block
+    """(offset, length, headers, block) of each record; offset and length are those of its gzip member in the archive."""
+    offset, view = 0, memoryview(content)
+    while offset < len(content):
+        member = zlib.decompressobj(wbits=31)
+        parts, at = [], offset
+        while not member.eof:  # in steps, so that the rest of the archive is not copied for every record
+            parts.append(member.decompress(view[at : at + 65_536]))
+            at += 65_536
+        length = min(at, len(content)) - offset - len(member.unused_data)
+        if record := b"".join(parts):
+            yield offset, length, *parsed_record(record)
         offset += length
 
 
@@ -131,7 +152,7 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
                 if entries:
                     yield _entries_batch(entries)
 
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     return archives.select("path", "content").mapInArrow(run, RUN_SCHEMA)
 
 
@@ -145,8 +166,8 @@ def _entries_batch(entries: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*entries), types)], FIELDS)
 
 
-def merge_runs(runs: list[list], key=lambda x: x) -> Iterator:
-    """Merge sorted lists with a loser tree: one comparison per level for each item given out.
+def merge_runs(runs: Sequence[Iterable], key=lambda x: x) -> Iterator:
+    """Merge sorted runs, each read item by item, with a loser tree: one comparison per level for each item given out.
 
     Leaves are the runs' next items; every inner node keeps the loser of its
     match, and the overall winner is given out.  Equal items keep the order of
@@ -182,6 +203,12 @@ def merge_runs(runs: list[list], key=lambda x: x) -> Iterator:
             node //= 2
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of ``batch``, a few at a time."""
+    for start in range(0, batch.num_rows, 100):
+        yield from zip(*(c.to_pylist() for c in batch.slice(start, 100).columns))
+
+
 def capture_index(runs: DataFrame) -> DataFrame:
     """All entries of ``read_runs`` in one global order: URL key, capture time, page.
 
@@ -190,15 +217,20 @@ def capture_index(runs: DataFrame) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces: list[list[tuple]] = []
+        pieces: list[list[pa.RecordBatch]] = []  # as they came, in compact columns
         last = None
         for batch in batches:
-            for entry in zip(*(c.to_pylist() for c in batch.columns)):
-                order = _order(entry)
-                if last is None or order < last:
-                    pieces.append([])  # a new run starts where the order falls
-                pieces[-1].append(entry)
+            begin = 0
+            for k, order in enumerate(map(_order, zip(*(c.to_pylist() for c in batch.columns[:3])))):
+                if last is None or order < last:  # a new run starts where the order falls
+                    if pieces:
+                        pieces[-1].append(batch.slice(begin, k - begin))
+                    pieces.append([])
+                    begin = k
                 last = order
+            if pieces:
+                pieces[-1].append(batch.slice(begin))
+        pieces = [chain.from_iterable(map(_rows, piece)) for piece in pieces]
         merged: list[tuple] = []
         for entry in merge_runs(pieces, _order):
             merged.append(entry)

@@ -1,5 +1,6 @@
 """Packing, token store, archives, chat texts and neighbour search: exact round trips and brute force."""
 
+import gzip
 import hashlib
 import itertools
 import os
@@ -107,6 +108,12 @@ def test_archives_hold_each_payload_once(spark, tmp_path):
     raw = {i: (h or "").encode() for i, _, h in pages}
     assert found == {i: ("revisit" if i == 1 else "response", 2 if i == 1 else None, len(b), hashlib.sha1(b).hexdigest()) for i, b in raw.items()}
     assert [(r["url_key"], r["captured_at"]) for r in rows] == sorted((r["url_key"], r["captured_at"]) for r in rows)
+    for r in rows:  # every record can be unzipped alone, and every archive as a whole
+        with open(r["archive"].removeprefix("file:"), "rb") as file:
+            content = file.read()
+        headers, block = warc.parsed_record(gzip.decompress(content[r["offset"] : r["offset"] + r["length"]]))
+        assert headers["WARC-Record-ID"] == f"<urn:page:{r['page_id']}>" and gzip.decompress(content).count(block) >= 1
+        assert block.partition(b"\r\n\r\n")[2] == (b"" if r["record_type"] == "revisit" else raw[r["page_id"]])
 
 
 def test_loser_tree_merges_like_a_sort():
