@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from freightdesk.session import reliable_checkpoint
 
 
-#: Keys with more than this share of all rows are handled apart.
-FREQUENT = 0.001
+#: Keys with more than this share of all rows, and so many rows, are handled apart.
+FREQUENT, CROWD = 0.001, 1000
 
 
 def with_lowest(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
@@ -19,10 +19,16 @@ def with_lowest(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     partial aggregate and is sent to all of them.  There are at most 1 / FREQUENT
     such keys.  ``rows`` is read several times.
     """
-    frequent = F.col(key).isin(rows.freqItems([key], FREQUENT).first()[0])
-    lowest = rows.where(frequent).groupBy(key).agg(F.min(value).alias(name))
-    apart = rows.where(frequent).join(F.broadcast(lowest), key).select(*rows.columns, name)
-    return apart.unionByName(rows.where(~frequent).withColumn(name, F.min(value).over(Window.partitionBy(key))))
+    spark, kind = rows.sparkSession, rows.schema[key].dataType.simpleString()
+    candidates = spark.createDataFrame([(k,) for k in rows.freqItems([key], FREQUENT).first()[0]], f"`{key}` {kind}")
+    crowds = rows.join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(F.min(value), F.count(F.lit(1)).alias("n"))
+    known = [(r[0], r[1]) for r in crowds.where(F.col("n") > CROWD).collect()]
+    own = F.min(value).over(Window.partitionBy(key))
+    if not known:
+        return rows.withColumn(name, own)
+    lowest = F.broadcast(spark.createDataFrame(known, f"`{key}` {kind}, `{name}` {rows.schema[value].dataType.simpleString()}"))
+    apart = rows.join(lowest, key).select(*rows.columns, name)
+    return apart.unionByName(rows.join(lowest, key, "left_anti").select(*rows.columns, own.alias(name)))
 
 
 def _hang_on_lowest(edges: DataFrame, both_ways: bool) -> DataFrame:

@@ -27,7 +27,9 @@ def fit_logistic(
         return np.zeros(x.shape[1]), bias
     mean, scale = x.mean(axis=0), x.std(axis=0)
     scale = np.where(scale > 1e-9, scale, np.inf)  # a constant feature gets no weight
-    z = ((x - mean) / scale).astype(np.float32)
+    z = x - mean
+    z /= scale
+    z = z.astype(np.float32, copy=False)
     y = y.astype(np.float32)
     # The loss is smooth with a constant of at most a quarter of the largest eigenvalue of the covariance.
     probe = np.ones(z.shape[1], np.float32)

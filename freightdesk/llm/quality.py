@@ -154,8 +154,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -
     metadata = np.array([np.frombuffer(r["_metadata_view"], np.float32) for r in rows]).reshape(len(rows), 2 * NAME_BUCKETS + len(LAYOUT))
     label = np.array([-1 if r["_quality"] is None else r["_quality"] for r in rows], int)
     held = (label >= 0) & (np.cumsum(label >= 0) % 2 == 0)
-    text_fit, metadata_fit = co_train([text[~held], metadata[~held]], label[~held])
-    scores = np.stack([bounded(x[held] @ w + b) for x, (w, b) in ((text, text_fit), (metadata, metadata_fit))], axis=1)
+    taught, tried = ([x[part] for x in (text, metadata)] for part in (~held, held))
+    del rows, text, metadata  # the largest things on the driver
+    text_fit, metadata_fit = co_train(taught, label[~held])
+    scores = np.stack([bounded(x @ w + b) for x, (w, b) in zip(tried, (text_fit, metadata_fit))], axis=1)
     combined = fit_logistic(scores, label[held].astype(float), penalty=1e-2)
     return QualityModel(text_fit, metadata_fit, combined)
 

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from freightdesk.llm import decontamination, language_id, near_duplicates, quality, toxicity
+from freightdesk.llm import decontamination, graph, language_id, near_duplicates, quality, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 WORDS = {
@@ -81,6 +81,13 @@ def shingles(text, n):
     return {tuple(words[k : k + n]) for k in range(max(len(words) - n + 1, 1))} if words else set()
 
 
+def test_crowded_keys_get_their_lowest_value_too(spark):
+    rows = spark.range(9000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 2000).alias("key"), (F.col("id") * 31 % 9001).alias("value"))
+    lowest = {r["key"]: r["low"] for r in rows.groupBy("key").agg(F.min("value").alias("low")).collect()}
+    found = graph.with_lowest(rows, "key", "value", "low").collect()
+    assert len(found) == 9000 and all(r["low"] == lowest[r["key"]] for r in found)
+
+
 def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 12)  # so that one family fills several blocks
     rng = random.Random(5)
