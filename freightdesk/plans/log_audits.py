@@ -45,30 +45,44 @@ def run_before(at: Column, settings: JobSettings) -> Column:
 def qualified_at(scoring: Scoring, runs: DataFrame) -> DataFrame:
     """The pairs of ``runs`` (user_id, run_at) that qualified on what had arrived by then.
 
-    A load counts in every run of the lookback.  Loads are capped per rep and
-    day before they are repeated for those runs; a load below the cap of its own
-    day is below that of every run.
+    A load counts from the first run after its arrival until the lookback leaves
+    it out, or until as many later loads as the cap have arrived.  So it adds one
+    at the first of these runs and takes it away at the second, and a run's
+    counters are running totals; loads are never repeated for the runs they count in.
+    Loads are capped per rep and day first; a load below the cap of its own day
+    is below that of every run.
     """
     settings = scoring.settings
     k, lookback = settings.max_loads_per_rep, settings.lookback_days
     day = F.make_dt_interval(F.lit(1))
+
+    def leaves_out(run: Column) -> Column:
+        return F.col("arrival") <= F.to_utc_timestamp(run - F.make_dt_interval(F.lit(lookback)), settings.cutoff_zone)
+
     first_run = run_before(F.timestamp_add("MICROSECOND", F.lit(-1), "arrival"), settings) + day
-    arrived = scoring.facts_with_copies.where("reason is null").select(
+    arrived = scoring.facts_with_copies.where("reason is null and dispatcher_user_id is not null").select(
         F.col("dispatcher_user_id").alias("user_id"), "id", "arrival", "on_time", first_run.alias("first_run")
-    ).join(runs.select("user_id"), "user_id", "left_semi")
-    daily = positions.attach_positions(
-        delivery.latest_loads(arrived, ["user_id", "first_run"], k).drop("rank"), scoring.tables.callins
-    )
-    later_runs = F.sequence("first_run", F.col("first_run") + F.make_dt_interval(F.lit(lookback)), day)
-    cutoff = F.to_utc_timestamp(F.col("run_at") - F.make_dt_interval(F.lit(lookback)), settings.cutoff_zone)
-    counted = daily.select("user_id", "id", "arrival", "on_time", "tracked", F.explode(later_runs).alias("run_at")).where(
-        F.col("arrival") > cutoff
-    ).join(runs, ["user_id", "run_at"], "left_semi")
-    counters = delivery.latest_loads(counted, ["user_id", "run_at"], k).groupBy("user_id", "run_at").agg(
+    )
+    oldest_first = Window.partitionBy("user_id").orderBy("arrival", F.col("id").desc())  # at most k loads a day
+    # The cutoff's zone moves the end of the lookback by less than a day.
+    last_runs = F.sequence(*[F.col("first_run") + F.make_dt_interval(F.lit(lookback + n)) for n in (-1, 1)], day)
+    outdated = F.array_min(F.filter(last_runs, leaves_out))
+    counted = delivery.latest_loads(arrived, ["user_id", "first_run"], k).select(
+        "user_id", "id", "on_time", "first_run", F.least(outdated, F.lead("first_run", k).over(oldest_first)).alias("end_run")
+    )
+    counters = ("loads", "tracked", "on_time")
+    spans = positions.attach_positions(counted, scoring.tables.callins).groupBy("user_id", "first_run", "end_run").agg(
         F.count(F.lit(1)).alias("loads"), F.count_if("tracked").alias("tracked"), F.count_if("on_time").alias("on_time")
     )
+    steps = spans.select("user_id", F.inline(F.array(*[
+        F.struct(F.col(run).alias("run_at"), *[(F.col(c) * sign).alias(c) for c in counters]) for run, sign in (("first_run", 1), ("end_run", -1))
+    ])))
+    so_far = Window.partitionBy("user_id").orderBy("run_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = steps.unionByName(runs.select("user_id", "run_at", F.lit(True).alias("asked")), allowMissingColumns=True).select(
+        "user_id", "run_at", "asked", *[F.sum(c).over(so_far).alias(c) for c in counters]
+    )
     bar = meets_bar(F.col("loads"), F.col("tracked"), F.col("on_time"), settings.min_tracking_pct, settings.min_ontime_pct)
-    return counters.where(bar).select("user_id", "run_at", F.lit(True).alias("qualified"))
+    return totals.where(F.col("asked") & bar).select("user_id", "run_at", F.lit(True).alias("qualified")).distinct()
 
 
 def with_latest_command(assignments: DataFrame, toggles: DataFrame, settings: JobSettings) -> DataFrame:
