@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,10 +97,7 @@ def hourly_pool_staffing(spark: SparkSession, tables_dir: str, settings: JobSett
         steps(reps, _next_hour(F.col("valid_from")), available_reps=1),
         steps(reps, _next_hour(F.col("valid_to")), available_reps=-1),
     ]
-    summed = None
-    for change in changes:
-        part = change.groupBy("hour").agg(*[F.sum(c).alias(c) for c in change.columns[1:]])
-        summed = part if summed is None else summed.unionByName(part)
+    summed = functools.reduce(DataFrame.unionByName, changes)
     per_hour = summed.groupBy("hour").agg(*[F.sum(c).alias(c) for c in summed.columns[1:]])
     so_far = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per hour
     totals = per_hour.select(

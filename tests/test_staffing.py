@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from freightdesk.plans import staffing
 from freightdesk.settings import JobSettings
 from tests.tables import local_text, movement, rep, stop, write_tables
@@ -33,11 +35,11 @@ def most_rows_shuffled(df) -> int:
     return most
 
 
-def test_loads_are_not_repeated_for_every_run_they_count_in(spark):
+@pytest.mark.parametrize("query", [staffing.rep_state_history, staffing.hourly_pool_staffing])
+def test_loads_are_not_repeated_for_every_run_they_count_in(spark, query):
     first = AS_OF - dt.timedelta(days=13, hours=20)
     folder = write_tables(spark, reps=[rep("a")], movements=[delivered(str(n), "a", first + dt.timedelta(minutes=n)) for n in range(200)])
-    history = staffing.rep_state_history(spark, folder, JobSettings(min_tracking_pct=0))
-    assert 200 <= most_rows_shuffled(history) < 300
+    assert 200 <= most_rows_shuffled(query(spark, folder, JobSettings(min_tracking_pct=0))) < 300
 
 
 def test_qualification_follows_the_latest_loads_within_each_lookback(spark):
